@@ -17,7 +17,8 @@ from wardwatch.functions.parsing import cast_confidence as add_score
 from wardwatch.functions.parsing import conform_coordinates as to_decimals
 from wardwatch.functions.parsing import parse_event_timestamp as add_event_time
 from wardwatch.functions.text import cleanse_text as cleanse
-from wardwatch.operators import audit, display, geo, gold, inspect, kpi, serving, silver, sketches
+from wardwatch.operators import audit, classifier, display, geo, gold, inspect, kpi, requests, serving, silver, sketches
+from wardwatch.operators.lookups import bounded_broadcast
 from wardwatch.operators.dedup import dedup_incidents as dedup, prepare_reports
 from wardwatch.operators.merge import upsert as upsert_rows
 from wardwatch.plans import layers
@@ -451,3 +452,26 @@ def silver_merge_batch(spark, folder):
 def refresh_layers(spark, folder):
     root = scratch_root(spark, "refresh_layers")
     return layers.refresh_layers(spark, _reports(spark, folder), _weights(spark, folder), root)
+
+
+# --- map, requests and classification --------------------------------------------
+
+
+def map_layer(spark, folder):
+    return geo.map_layer(_hotspots(spark, folder), load(spark, folder, "district_centroids"))
+
+
+def answer_view_requests(spark, folder):
+    return requests.answer_view_requests(load(spark, folder, "view_requests"), _exports(spark, folder))
+
+
+# Reports landed before this instant train the classifier; later ones test it.
+CLASSIFIER_TEST_FROM = "2026-05-01 00:00:00"
+
+
+def incident_type_classifier(spark, folder):
+    """Category predicted from title and summary for reports landed after the cut-over."""
+    categories = bounded_broadcast(_weights(spark, folder).select("label"))
+    rows = cleanse(_reports(spark, folder)).join(categories, "label", "left_semi")
+    later = F.col("landed_at") >= F.lit(CLASSIFIER_TEST_FROM).cast("timestamp_ntz")
+    return classifier.classify_incident_types(rows.where(~later), rows.where(later))
