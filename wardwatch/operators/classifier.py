@@ -3,20 +3,23 @@
 Trained on earlier reports and applied to later ones: title and summary are
 tokenised on white space and punctuation (so accented Vietnamese words stay
 whole), expanded with word pairs, hashed into term frequencies, weighted by
-IDF and fed to a multinomial naive Bayes model. Training is one aggregation
-pass over the rows, so it scales with the data like any grouped count.
+IDF and fed to a multinomial logistic regression. Headlines mix category words
+with filler shared by every category; the discriminative model learns to
+ignore the filler, which a naive Bayes model cannot. Each optimiser iteration
+is one distributed pass over the feature vectors.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TEXT_FEATURES = 1 << 20
-SMOOTHING = 0.5
+TEXT_FEATURES = 1 << 16
+MAX_ITERATIONS = 20
+REGULARIZATION = 0.01
 TOKEN_GAPS = r"[\s\p{Punct}\p{IsPunctuation}]+"
 
 
@@ -26,33 +29,39 @@ def _text(df: DataFrame) -> DataFrame:
     )
 
 
-def text_model(num_features: int = TEXT_FEATURES, smoothing: float = SMOOTHING) -> Pipeline:
-    """Unfitted text-to-label model; the label column is ``label``."""
-    return Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKEN_GAPS, toLowercase=False),
-            NGram(n=2, inputCol="words", outputCol="pairs"),
-            SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-            HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="skip"),
-            NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=smoothing, modelType="multinomial"),
-        ]
-    )
+def _features(num_features: int) -> list:
+    return [
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKEN_GAPS, toLowercase=False),
+        NGram(n=2, inputCol="words", outputCol="pairs"),
+        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
+        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+    ]
 
 
-def classify_incident_types(train: DataFrame, test: DataFrame) -> DataFrame:
+def classify_incident_types(
+    train: DataFrame,
+    test: DataFrame,
+    num_features: int = TEXT_FEATURES,
+    max_iterations: int = MAX_ITERATIONS,
+    regularization: float = REGULARIZATION,
+) -> DataFrame:
     """Fit on ``train`` (title, summary, label) and label every ``test`` row.
 
     Returns id, label and predicted_label, which is always one of the labels
     seen in training.
     """
-    model = text_model().fit(_text(train))
-    indexer = model.stages[5]
+    features = Pipeline(stages=_features(num_features)).fit(_text(train))
+    indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="skip").fit(train)
+    model = LogisticRegression(
+        featuresCol="features",
+        labelCol="label_index",
+        maxIter=max_iterations,
+        regParam=regularization,
+        standardization=False,
+        family="multinomial",
+    ).fit(indexer.transform(features.transform(_text(train))))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
-    # Test rows skip the label indexer, so a label unseen in training still gets scored.
-    features = _text(test)
-    for stage in model.stages[:5]:
-        features = stage.transform(features)
-    predicted = model.stages[6].transform(features)
-    return to_label.transform(predicted).select("id", "label", "predicted_label")
+    # Test rows skip the label indexer, so a label unseen in training is still scored.
+    scored = model.transform(features.transform(_text(test)))
+    return to_label.transform(scored).select("id", "label", "predicted_label")

@@ -54,12 +54,15 @@ def build_silver(
     weights: DataFrame | None,
     target_root: str,
     previous_root: str | None = None,
+    newest_first: str | None = None,
 ) -> DataFrame:
     """Audit, cleanse and dedup one batch of raw reports and merge it into silver.
 
     The four tables are written under ``target_root``, each upserted by its key
     into the table of the same name under ``previous_root`` (absent: first
-    load). The audit row is written as JSON and returned.
+    load). The audit row is written as JSON and returned. ``newest_first``
+    names a landing-time column when the batch holds several landings, so a
+    later landing wins as if the landings had been merged one by one.
     """
     configure_session(spark)
     if previous_root and previous_root.rstrip("/") == target_root.rstrip("/"):
@@ -69,7 +72,8 @@ def build_silver(
 
     # Deduplicated rows are stored once; the four tables are derived from them.
     survivors_path = f"{target_root}/{SURVIVORS_TABLE}"
-    write_table(dedup_incidents(prepare_reports(raw)), survivors_path)
+    extra = (newest_first,) if newest_first else ()
+    write_table(dedup_incidents(prepare_reports(raw, extra), newest_first), survivors_path)
     batch = silver_tables(read_table(spark, survivors_path), weights)
 
     for name, rows in batch.items():
