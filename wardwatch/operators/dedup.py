@@ -25,14 +25,12 @@ PREPARED_COLUMNS = [
 
 # Survivor order within one id: latest time, highest confidence, then the text
 # and position columns ascending by code point; NULL always ranks last.
-SURVIVOR_ORDER = [
-    F.col("event_timestamp").desc_nulls_last(),
-    F.col("confidence_score").desc_nulls_last(),
-    *[
-        F.col(c).asc_nulls_last()
-        for c in ("title", "summary", "source", "label", "city", "district", "url", "latitude", "longitude")
-    ],
-]
+DESCENDING = ("event_timestamp", "confidence_score")
+ASCENDING = ("title", "summary", "source", "label", "city", "district", "url", "latitude", "longitude")
+
+
+def survivor_order() -> list:
+    return [F.col(c).desc_nulls_last() for c in DESCENDING] + [F.col(c).asc_nulls_last() for c in ASCENDING]
 
 
 def prepare_reports(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -49,7 +47,7 @@ def dedup_incidents(prepared: DataFrame, newest_first: str | None = None) -> Dat
     ``newest_first`` names a column ranked before the survivor order, so rows of
     a later landing win, as if landings had been merged one after another.
     """
-    order = SURVIVOR_ORDER
+    order = survivor_order()
     if newest_first:
         order = [F.col(newest_first).desc_nulls_last(), *order]
     ranked = prepared.withColumn("_survivor", F.row_number().over(Window.partitionBy("id").orderBy(*order)))
