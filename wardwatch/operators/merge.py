@@ -14,10 +14,25 @@ class DuplicateKeyError(ValueError):
 
 def assert_unique(df: DataFrame, keys: list[str], what: str = "updates") -> None:
     """Fail when two rows share a key; NULL key values are equal here."""
-    repeated = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
+    assert_all_unique({what: (df, keys)})
+
+
+def assert_all_unique(tables: dict[str, tuple[DataFrame, list[str]]]) -> None:
+    """Check several keyed tables in one job; fail naming the first repeated key.
+
+    Each table is grouped by its key with a partial count before the shuffle,
+    so only repeated keys travel to the driver, and at most one of them.
+    """
+    checks = [
+        df.groupBy(*keys)
+        .count()
+        .where(F.col("count") > 1)
+        .select(F.lit(name).alias("table"), F.to_json(F.struct(*keys)).alias("key"))
+        for name, (df, keys) in tables.items()
+    ]
+    repeated = reduce(DataFrame.unionByName, checks).limit(1).collect()
     if repeated:
-        sample = {k: repeated[0][k] for k in keys}
-        raise DuplicateKeyError(f"{what} repeat the key {sample}")
+        raise DuplicateKeyError(f"{repeated[0]['table']} repeat the key {repeated[0]['key']}")
 
 
 def upsert(target: DataFrame | None, updates: DataFrame, keys: list[str], check_unique: bool = True) -> DataFrame:

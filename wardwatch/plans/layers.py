@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from wardwatch.operators.audit import quality_audit
 from wardwatch.operators.dedup import dedup_incidents, prepare_reports
 from wardwatch.operators.gold import GOLD_KEYS, gold_tables, hourly_security_index
-from wardwatch.operators.merge import upsert
+from wardwatch.operators.merge import assert_all_unique, upsert
 from wardwatch.operators.silver import SILVER_KEYS, silver_tables
 from wardwatch.session import configure_session
 from wardwatch.sources.tables import (
@@ -25,6 +25,7 @@ from wardwatch.sources.tables import (
     read_table_if_exists,
     write_audit_log,
     write_table,
+    write_tables,
 )
 
 SILVER_TABLES = list(SILVER_KEYS)
@@ -76,9 +77,13 @@ def build_silver(
     write_table(dedup_incidents(prepare_reports(raw, extra), newest_first), survivors_path)
     batch = silver_tables(read_table(spark, survivors_path), weights)
 
+    # Batch tables are one row per key by construction; one job confirms it.
+    assert_all_unique({name: (rows, SILVER_KEYS[name]) for name, rows in batch.items()})
+    merged = {}
     for name, rows in batch.items():
         previous = read_table_if_exists(spark, f"{previous_root}/{name}") if previous_root else None
-        write_table(upsert(previous, rows, SILVER_KEYS[name]), f"{target_root}/{name}")
+        merged[f"{target_root}/{name}"] = upsert(previous, rows, SILVER_KEYS[name], check_unique=False)
+    write_tables(merged)
     return read_audit_log(spark, audit_path)
 
 
@@ -91,8 +96,12 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> DataFra
     configure_session(spark)
     silver = read_layer(spark, silver_root, SILVER_TABLES)
     gold = gold_tables(silver)
-    for name in ("dim_location", "dim_time", "dim_incident", "fact_security_events", "gold_flat_hotspots"):
-        write_table(gold[name], f"{gold_root}/{name}")
+    write_tables(
+        {
+            f"{gold_root}/{name}": gold[name]
+            for name in ("dim_location", "dim_time", "dim_incident", "fact_security_events", "gold_flat_hotspots")
+        }
+    )
     hotspots = read_table(spark, f"{gold_root}/gold_flat_hotspots")
     write_table(hourly_security_index(hotspots), f"{gold_root}/gold_hourly_security_index")
     return read_table(spark, f"{gold_root}/gold_hourly_security_index")

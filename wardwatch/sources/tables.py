@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -44,6 +46,18 @@ def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
+def write_tables(items: dict[str, DataFrame], fmt: str = DEFAULT_FORMAT) -> None:
+    """Write several independent tables (path -> rows) as concurrent Spark jobs.
+
+    Each write is its own job; submitting them together lets the scheduler
+    overlap them instead of leaving executors idle between small jobs.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        futures = [pool.submit(write_table, df, path, fmt) for path, df in items.items()]
+        for future in futures:
+            future.result()
+
+
 def _is_missing_path(err: AnalysisException) -> bool:
     condition = (err.getCondition() if hasattr(err, "getCondition") else None) or ""
     return condition == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
