@@ -44,7 +44,10 @@ def _weights(spark, folder):
 
 
 def _silver(spark, folder):
-    return layers.silver_in_memory(_reports(spark, folder), _weights(spark, folder))
+    """Silver of all reports, derived from deduplicated rows stored once."""
+    return layers.staged_silver(
+        spark, _reports(spark, folder), _weights(spark, folder), scratch_root(spark, "silver")
+    )
 
 
 def _gold(spark, folder):

@@ -35,13 +35,30 @@ SURVIVORS_TABLE = "_survivors"
 
 
 def silver_in_memory(raw: DataFrame, weights: DataFrame | None) -> dict[str, DataFrame]:
-    """The four silver tables of one batch, unstored."""
+    """The four silver tables of one batch, unstored.
+
+    Each table recomputes the dedup; use it when only one table is needed,
+    and ``staged_silver`` when several are.
+    """
     return silver_tables(dedup_incidents(prepare_reports(raw)), weights)
 
 
-def gold_in_memory(raw: DataFrame, weights: DataFrame | None) -> dict[str, DataFrame]:
-    """Gold over a first-load silver of ``raw``, unstored."""
-    return gold_tables(silver_in_memory(raw, weights))
+def store_survivors(spark: SparkSession, raw: DataFrame, path: str, newest_first: str | None = None) -> DataFrame:
+    """Deduplicate once, store the surviving rows at ``path`` and scan them back.
+
+    The dedup is the widest shuffle of the silver build; storing its result
+    cuts the lineage so the four silver tables (and everything built on them)
+    read the stored rows, pruned to the columns each needs, instead of
+    repeating the shuffle per table.
+    """
+    extra = (newest_first,) if newest_first else ()
+    write_table(dedup_incidents(prepare_reports(raw, extra), newest_first), path)
+    return read_table(spark, path)
+
+
+def staged_silver(spark: SparkSession, raw: DataFrame, weights: DataFrame | None, scratch: str) -> dict[str, DataFrame]:
+    """The four silver tables of one batch, derived from survivors stored under ``scratch``."""
+    return silver_tables(store_survivors(spark, raw, f"{scratch}/{SURVIVORS_TABLE}"), weights)
 
 
 def read_layer(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
@@ -72,10 +89,8 @@ def build_silver(
     write_audit_log(quality_audit(raw), audit_path)
 
     # Deduplicated rows are stored once; the four tables are derived from them.
-    survivors_path = f"{target_root}/{SURVIVORS_TABLE}"
-    extra = (newest_first,) if newest_first else ()
-    write_table(dedup_incidents(prepare_reports(raw, extra), newest_first), survivors_path)
-    batch = silver_tables(read_table(spark, survivors_path), weights)
+    survivors = store_survivors(spark, raw, f"{target_root}/{SURVIVORS_TABLE}", newest_first)
+    batch = silver_tables(survivors, weights)
 
     # Batch tables are one row per key by construction; one job confirms it.
     assert_all_unique({name: (rows, SILVER_KEYS[name]) for name, rows in batch.items()})
