@@ -23,6 +23,7 @@ from wardwatch.sources.tables import (
     read_audit_log,
     read_table,
     read_table_if_exists,
+    run_concurrently,
     write_audit_log,
     write_table,
     write_tables,
@@ -86,19 +87,26 @@ def build_silver(
     if previous_root and previous_root.rstrip("/") == target_root.rstrip("/"):
         raise ValueError("a merge must write a new silver folder, not the one it reads")
     audit_path = f"{target_root}/{AUDIT_TABLE}"
-    write_audit_log(quality_audit(raw), audit_path)
-
+    survivors_path = f"{target_root}/{SURVIVORS_TABLE}"
+    # The audit and the dedup both read the raw rows and run side by side.
     # Deduplicated rows are stored once; the four tables are derived from them.
-    survivors = store_survivors(spark, raw, f"{target_root}/{SURVIVORS_TABLE}", newest_first)
-    batch = silver_tables(survivors, weights)
+    run_concurrently(
+        lambda: write_audit_log(quality_audit(raw), audit_path),
+        lambda: store_survivors(spark, raw, survivors_path, newest_first),
+    )
+    batch = silver_tables(read_table(spark, survivors_path), weights)
 
-    # Batch tables are one row per key by construction; one job confirms it.
-    assert_all_unique({name: (rows, SILVER_KEYS[name]) for name, rows in batch.items()})
     merged = {}
     for name, rows in batch.items():
         previous = read_table_if_exists(spark, f"{previous_root}/{name}") if previous_root else None
         merged[f"{target_root}/{name}"] = upsert(previous, rows, SILVER_KEYS[name], check_unique=False)
-    write_tables(merged)
+    # The batch tables are one row per key by construction; the check runs
+    # beside the writes and still fails the build (a caller commits a batch
+    # only after this returns).
+    run_concurrently(
+        lambda: assert_all_unique({name: (rows, SILVER_KEYS[name]) for name, rows in batch.items()}),
+        lambda: write_tables(merged),
+    )
     return read_audit_log(spark, audit_path)
 
 
@@ -147,11 +155,10 @@ COMMIT_SCHEMA = T.StructType(
 
 def committed_batches(spark: SparkSession, root: str) -> dict[str, str]:
     """Batches already merged into silver, with the silver folder each produced."""
-    log = read_table_if_exists(spark, f"{root}/_commits", "json")
+    log = read_table_if_exists(spark, f"{root}/_commits", "json", COMMIT_SCHEMA)
     if log is None:
         return {}
-    rows = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits").select("batch", "silver_root").collect()
-    return {r["batch"]: r["silver_root"] for r in rows}
+    return {r["batch"]: r["silver_root"] for r in log.select("batch", "silver_root").collect()}
 
 
 def commit_batch(spark: SparkSession, root: str, batch: str, silver_root: str) -> None:
@@ -196,6 +203,8 @@ def refresh_layers(
     None. Returns the final stored hourly index.
     """
     configure_session(spark)
+    if weights is not None:
+        weights = weights.cache()
     done = committed_batches(spark, root)
     previous = None
     merged_now = 0

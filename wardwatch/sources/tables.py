@@ -46,16 +46,20 @@ def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
-def write_tables(items: dict[str, DataFrame], fmt: str = DEFAULT_FORMAT) -> None:
-    """Write several independent tables (path -> rows) as concurrent Spark jobs.
+def run_concurrently(*actions) -> list:
+    """Run independent Spark actions as concurrent jobs; re-raise the first failure.
 
-    Each write is its own job; submitting them together lets the scheduler
-    overlap them instead of leaving executors idle between small jobs.
+    Submitting small jobs together lets the scheduler overlap them instead of
+    leaving executors idle between them.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        futures = [pool.submit(write_table, df, path, fmt) for path, df in items.items()]
-        for future in futures:
-            future.result()
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [future.result() for future in futures]
+
+
+def write_tables(items: dict[str, DataFrame], fmt: str = DEFAULT_FORMAT) -> None:
+    """Write several independent tables (path -> rows) as concurrent Spark jobs."""
+    run_concurrently(*[lambda df=df, path=path: write_table(df, path, fmt) for path, df in items.items()])
 
 
 def _is_missing_path(err: AnalysisException) -> bool:
@@ -76,13 +80,15 @@ def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema
         raise
 
 
-def read_table_if_exists(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame | None:
+def read_table_if_exists(
+    spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema: T.StructType | None = None
+) -> DataFrame | None:
     """The stored table, or None only when nothing exists at ``path``.
 
     Any other read failure (a corrupt file, a permission error) is raised.
     """
     try:
-        return read_table(spark, path, fmt)
+        return read_table(spark, path, fmt, schema)
     except TableNotFound:
         return None
 
