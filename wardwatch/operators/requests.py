@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wardwatch.functions.epoch import EPOCH_TEXT, timestamp_literal
 from wardwatch.functions.text import normalized_type
 from wardwatch.operators.lookups import bounded_broadcast
+from wardwatch.sources.tables import read_table, run_concurrently, write_table
 
 OK, INVALID = "ok", "invalid"
 ALL, TYPE, RANGE = "all", "type", "range"
@@ -162,16 +163,28 @@ def _prefix_counts(counts: DataFrame, probes: DataFrame) -> DataFrame:
     return joined.select(*_PROBE, (F.col("before_day") + F.col("within_day")).alias("prefix"))
 
 
-def answer_view_requests(requests: DataFrame, hotspots: DataFrame) -> DataFrame:
+def answer_view_requests(requests: DataFrame, hotspots: DataFrame, scratch: str | None = None) -> DataFrame:
     """One row per request: status and the number of hotspot rows it selects.
 
     ``hotspots`` are stored rows with decoded ``event_time``. A 'type' request
     without a type or a 'range' request without two readable bounds is invalid
     (matched NULL). 'all' and 'type' apply the dashboard filters: district
     substring, then both bounds when readable, undated rows kept.
+
+    The hotspot pre-aggregate and the request keys feed several branches; with
+    a ``scratch`` folder they are stored once and read back instead of being
+    recomputed per branch.
     """
     counts = _hotspot_counts(hotspots)
     keys = _request_keys(requests, hotspots)
+    if scratch is not None:
+        spark = requests.sparkSession
+        run_concurrently(
+            lambda: write_table(counts, f"{scratch}/hotspot_counts"),
+            lambda: write_table(keys, f"{scratch}/request_keys"),
+        )
+        counts = read_table(spark, f"{scratch}/hotspot_counts")
+        keys = read_table(spark, f"{scratch}/request_keys")
     totals = counts.groupBy(*_KEY).agg(
         F.sum("cnt").alias("total"),
         F.coalesce(F.sum(F.when(F.col("t").isNull(), F.col("cnt"))), F.lit(0)).alias("nulls"),

@@ -58,6 +58,13 @@ def _hotspots(spark, folder):
     return _gold(spark, folder)["gold_flat_hotspots"]
 
 
+def _stored_hotspots(spark, folder):
+    """Flat hotspots stored once, for jobs that read them in several branches."""
+    path = f"{scratch_root(spark, 'hotspots')}/gold_flat_hotspots"
+    tables.write_table(_hotspots(spark, folder), path)
+    return tables.read_table(spark, path)
+
+
 def _exports(spark, folder):
     """Stored hotspot rows with their epoch times decoded."""
     return decode_times(load(spark, folder, "hotspot_exports"))
@@ -256,12 +263,12 @@ def severity_tag(spark, folder):
 
 
 def geocode_fallback(spark, folder):
-    return geo.geocode_fallback(_hotspots(spark, folder), load(spark, folder, "district_centroids"))
+    return geo.geocode_fallback(_stored_hotspots(spark, folder), load(spark, folder, "district_centroids"))
 
 
 def geocode_longest_match(spark, folder):
     return geo.geocode_fallback(
-        _hotspots(spark, folder), load(spark, folder, "district_centroids"), geo.LONGEST_MATCH
+        _stored_hotspots(spark, folder), load(spark, folder, "district_centroids"), geo.LONGEST_MATCH
     )
 
 
@@ -270,7 +277,7 @@ def jitter_positions(spark, folder):
 
 
 def heatmap_grid(spark, folder):
-    return geo.heatmap_grid(_hotspots(spark, folder), load(spark, folder, "district_centroids"))
+    return geo.heatmap_grid(_stored_hotspots(spark, folder), load(spark, folder, "district_centroids"))
 
 
 # --- API over stored hotspot exports ------------------------------------------------
@@ -461,11 +468,13 @@ def refresh_layers(spark, folder):
 
 
 def map_layer(spark, folder):
-    return geo.map_layer(_hotspots(spark, folder), load(spark, folder, "district_centroids"))
+    return geo.map_layer(_stored_hotspots(spark, folder), load(spark, folder, "district_centroids"))
 
 
 def answer_view_requests(spark, folder):
-    return requests.answer_view_requests(load(spark, folder, "view_requests"), _exports(spark, folder))
+    return requests.answer_view_requests(
+        load(spark, folder, "view_requests"), _exports(spark, folder), scratch_root(spark, "requests")
+    )
 
 
 # Reports landed before this instant train the classifier; later ones test it.
