@@ -74,3 +74,18 @@ def test_map_layer_keeps_every_hotspot(spark, hotspots, centroids):
     placed = geo.map_layer(hotspots, centroids)
     assert placed.count() == hotspots.count()
     assert placed.where(F.col("lat").isNull() | F.col("lon").isNull()).count() == 0
+
+
+def test_substring_pairs_equal_a_brute_force_check(spark):
+    from wardwatch.operators.substring import substring_pairs
+
+    # Made-up names, including short, decomposed and padded forms.
+    names = ["Quận 1", "Quận 10", "Quận 1, TP. X", "Q.7", "Hòa Vinh Đông", "Hòa Vinh", "Quận 1", "a", "ab", None, ""]
+    patterns = ["Quận 1", "Q", "ab", "a", "Vinh", "quận 1", "", None, "Hòa Vinh Đông", "1,"]
+    texts = spark.createDataFrame([(n,) for n in names], "name string")
+    pats = spark.createDataFrame([(p,) for p in patterns], "pattern string")
+    got = sorted(tuple(r) for r in substring_pairs(texts, "name", pats, "pattern").collect())
+    want = sorted(
+        {(n, p) for n in names for p in patterns if n is not None and p and p in n}
+    )
+    assert got == want

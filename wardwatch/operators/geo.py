@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.operators.lookups import bounded_broadcast
+from wardwatch.operators.substring import substring_pairs
 
 # Map point used when neither own coordinates nor a centroid apply.
 DEFAULT_LAT = "10.7769"
@@ -22,20 +22,16 @@ CELL_DEGREES = "0.01"
 def _centroid_lookup(hotspots: DataFrame, centroids: DataFrame, match: str) -> DataFrame:
     """Chosen centroid per distinct district name.
 
-    Only distinct names meet the (size-checked, broadcast) centroid list in the
-    substring join, so the nested loop runs over names, never over rows; the
-    result is one row per name and is joined back by equality.
+    Only distinct names meet the centroid list, through an exact substring
+    index join; the result is one row per name and is joined back by equality.
     """
-    names = hotspots.select("district_name").where(F.col("district_name").isNotNull()).distinct()
-    lookup = bounded_broadcast(
-        centroids.select(
-            F.col("name").alias("_c_name"),
-            F.col("ordinal").alias("_c_ordinal"),
-            F.col("lat").alias("_c_lat"),
-            F.col("lon").alias("_c_lon"),
-        )
+    lookup = centroids.select(
+        F.col("name").alias("_c_name"),
+        F.col("ordinal").alias("_c_ordinal"),
+        F.col("lat").alias("_c_lat"),
+        F.col("lon").alias("_c_lon"),
     )
-    pairs = names.join(lookup, F.col("district_name").contains(F.col("_c_name")), "inner")
+    pairs = substring_pairs(hotspots, "district_name", lookup, "_c_name")
     if match == LONGEST_MATCH:
         # Longest name first, then the lowest ordinal.
         rank = F.struct(-F.char_length(F.col("_c_name")), F.col("_c_ordinal"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.functions.epoch import EPOCH_TEXT, timestamp_literal
 from wardwatch.functions.text import normalized_type
-from wardwatch.operators.lookups import bounded_broadcast
+from wardwatch.operators.substring import substring_pairs
 from wardwatch.sources.tables import read_table, run_concurrently, write_table
 
 OK, INVALID = "ok", "invalid"
@@ -110,9 +110,9 @@ def _request_keys(requests: DataFrame, hotspots: DataFrame) -> DataFrame:
     )
 
     # District filter texts matched to district names, distinct against distinct.
-    params = bounded_broadcast(valid.select("dparam").where(F.col("dparam").isNotNull()).distinct())
-    names = hotspots.select(F.col("district_name").alias("dkey")).where(F.col("dkey").isNotNull()).distinct()
-    matches = names.join(params, F.col("dkey").contains(F.col("dparam")))
+    params = valid.select("dparam").where(F.col("dparam").isNotNull()).distinct()
+    names = hotspots.select(F.col("district_name").alias("dkey"))
+    matches = substring_pairs(names, "dkey", params, "dparam")
 
     filtered = valid.where(F.col("dparam").isNotNull()).join(matches, "dparam")
     unfiltered = valid.where(F.col("dparam").isNull()).withColumn("dkey", F.lit(None).cast("string"))
