@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.labels import dashboard_status
@@ -52,3 +52,28 @@ def dashboard_kpis(selection: DataFrame, index: DataFrame, alert_above: int = AL
         .withColumn("dashboard_status", dashboard_status(F.col("average_security_score")))
         .select("selection_total", "alert", "average_security_score", "dashboard_status")
     )
+
+
+TREND_DAYS = 7
+
+
+def district_daily_trend(hotspots: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """Dated incidents per district and day, with the mean over the trailing ``days``
+    calendar days (days without incidents count as zero).
+
+    Rows are counted per day before the window, so each district's window
+    partition holds at most one row per calendar day, however hot the district.
+    """
+    daily = (
+        hotspots.where(F.col("event_time").isNotNull())
+        .groupBy("district_name", F.to_date("event_time").alias("_day"))
+        .agg(F.count(F.lit(1)).alias("incidents"))
+    )
+    day_number = F.datediff(F.col("_day"), F.lit("1970-01-01").cast("date"))
+    trailing = Window.partitionBy("district_name").orderBy(day_number).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "district_name",
+        F.date_format("_day", "yyyy-MM-dd").alias("event_date"),
+        "incidents",
+        (F.sum("incidents").over(trailing) / F.lit(float(days))).alias("trailing_mean"),
+    )

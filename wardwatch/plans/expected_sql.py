@@ -440,3 +440,11 @@ SELECT request_id, status,
       AND (st.district_param IS NULL OR st.district_param = '' OR coalesce(contains(h.district_name, st.district_param), false))
       AND (st.s IS NULL OR st.e IS NULL OR h.event_time IS NULL OR h.event_time BETWEEN st.s AND st.e) END) END AS matched
 FROM st"""
+
+DISTRICT_DAILY_TREND_SQL = chain() + """, daily AS (
+  SELECT district_name, CAST(event_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS incidents
+  FROM flat_hotspots WHERE event_time IS NOT NULL GROUP BY 1, 2)
+SELECT district_name, strftime(day, '%Y-%m-%d') AS event_date, incidents,
+  CAST(sum(incidents) OVER (PARTITION BY district_name ORDER BY day
+       RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS DOUBLE) / 7.0 AS trailing_mean
+FROM daily"""

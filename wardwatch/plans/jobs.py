@@ -487,3 +487,8 @@ def incident_type_classifier(spark, folder):
     rows = cleanse(_reports(spark, folder)).join(categories, "label", "left_semi")
     later = F.col("landed_at") >= F.lit(CLASSIFIER_TEST_FROM).cast("timestamp_ntz")
     return classifier.classify_incident_types(rows.where(~later), rows.where(later))
+
+
+def district_daily_trend(spark, folder):
+    """Daily incidents per district with a trailing 7-day mean, for the trend chart."""
+    return kpi.district_daily_trend(_hotspots(spark, folder))

@@ -119,6 +119,9 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> DataFra
     configure_session(spark)
     silver = read_layer(spark, silver_root, SILVER_TABLES)
     gold = gold_tables(silver)
+    # Hotspots are served by time range: rows sorted by time inside each file
+    # give row groups narrow time statistics, so pushed-down ranges skip most.
+    gold["gold_flat_hotspots"] = gold["gold_flat_hotspots"].sortWithinPartitions("event_time")
     write_tables(
         {
             f"{gold_root}/{name}": gold[name]
