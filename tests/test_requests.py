@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from wardwatch.operators.requests import answer_view_requests
 from wardwatch.operators import serving
 
