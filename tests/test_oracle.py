@@ -1,4 +1,4 @@
-"""Every job with reference SQL agrees with DuckDB on the dirty sample tables."""
+"""Every job with expected-result SQL agrees with DuckDB on the dirty sample tables."""
 
 import pytest
 
@@ -17,7 +17,7 @@ def test_every_sql_has_a_job():
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_matches_reference_sql(spark, name):
+def test_job_matches_expected_sql(spark, name):
     folder = data_dir("odd")
     sql = getattr(expected_sql, name.upper() + "_SQL")
     assert_same_rows(getattr(jobs, name)(spark, folder), sql, folder)

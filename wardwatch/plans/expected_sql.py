@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB stating what each job returns.
+"""Expected results stated as DuckDB SQL, one statement per job.
 
 The statements run over views named after the input tables
 (``incident_reports``, ``category_weights``, ``hotspot_exports`` ...). They are
