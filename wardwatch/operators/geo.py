@@ -52,8 +52,18 @@ def _has_position(lat: Column, lon: Column) -> Column:
     return lat.isNotNull() & lon.isNotNull() & (lat != F.lit(0)) & (lon != F.lit(0))
 
 
-def geocode(hotspots: DataFrame, centroids: DataFrame, match: str = FIRST_MATCH) -> DataFrame:
-    """Add placement and exact decimal base positions ``base_lat_dec``/``base_lon_dec``."""
+def geocode(
+    hotspots: DataFrame,
+    centroids: DataFrame,
+    match: str = FIRST_MATCH,
+    default: tuple[str, str] = (DEFAULT_LAT, DEFAULT_LON),
+) -> DataFrame:
+    """Add placement and exact decimal base positions ``base_lat_dec``/``base_lon_dec``.
+
+    ``default`` is the map point (as decimal text) for hotspots with neither
+    own coordinates nor a matching centroid.
+    """
+    default_lat, default_lon = default
     located = hotspots.join(_centroid_lookup(hotspots, centroids, match), "district_name", "left")
     own = _has_position(F.col("lat"), F.col("lon"))
     centroid = F.col("_c_lat").isNotNull()
@@ -69,21 +79,26 @@ def geocode(hotspots: DataFrame, centroids: DataFrame, match: str = FIRST_MATCH)
             "base_lat_dec",
             F.when(own, F.col("lat").cast(POSITION_TYPE))
             .when(centroid, centroid_lat)
-            .otherwise(F.lit(DEFAULT_LAT).cast(POSITION_TYPE)),
+            .otherwise(F.lit(default_lat).cast(POSITION_TYPE)),
         )
         .withColumn(
             "base_lon_dec",
             F.when(own, F.col("lon").cast(POSITION_TYPE))
             .when(centroid, centroid_lon)
-            .otherwise(F.lit(DEFAULT_LON).cast(POSITION_TYPE)),
+            .otherwise(F.lit(default_lon).cast(POSITION_TYPE)),
         )
         .drop("_c_lat", "_c_lon")
     )
 
 
-def geocode_fallback(hotspots: DataFrame, centroids: DataFrame, match: str = FIRST_MATCH) -> DataFrame:
+def geocode_fallback(
+    hotspots: DataFrame,
+    centroids: DataFrame,
+    match: str = FIRST_MATCH,
+    default: tuple[str, str] = (DEFAULT_LAT, DEFAULT_LON),
+) -> DataFrame:
     """Base map position per hotspot: own, else centroid, else default."""
-    return geocode(hotspots, centroids, match).select(
+    return geocode(hotspots, centroids, match, default).select(
         "incident_id",
         "district_name",
         "placement",
