@@ -9,9 +9,10 @@ tables, so the answer is assembled from counts instead:
 * a district filter is a substring match, resolved once between the distinct
   filter texts and the distinct district names;
 * an inclusive time range is the difference of two prefix counts. A prefix count
-  at time x is the running total of whole days before x (a window over days,
+  at time x is the running total of whole hours before x (a window over hours,
   partitioned by key, so bounded by the calendar) plus the running total within
-  x's day (a window partitioned by key and day).
+  x's hour (a window partitioned by key and hour, so at most one row per
+  millisecond of that hour however hot the key).
 """
 
 from __future__ import annotations
@@ -128,39 +129,39 @@ def _prefix_counts(counts: DataFrame, probes: DataFrame) -> DataFrame:
     ``tie`` 2 also counts rows at x (at or before x); 0 leaves them out
     (strictly before x). Returns one row per probe with ``prefix``.
     """
-    dated = counts.where(F.col("t").isNotNull()).withColumn("day", F.to_date("t"))
-    probes = probes.withColumn("day", F.to_date("x"))
+    dated = counts.where(F.col("t").isNotNull()).withColumn("bucket", F.date_trunc("hour", "t"))
+    probes = probes.withColumn("bucket", F.date_trunc("hour", "x"))
     no_probe = [F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("int").alias("sign")]
     no_count = F.lit(0).cast("bigint").alias("cnt")
 
-    # Whole days before the probe's day, per key: at most one row per calendar day.
-    days = dated.groupBy(*_KEY, "day").agg(F.sum("cnt").alias("cnt"))
-    before_day = (
-        days.select(*_KEY, "day", F.lit(1).alias("tie"), "cnt", *no_probe)
-        .unionByName(probes.select(*_KEY, "day", F.lit(0).alias("tie"), no_count, "request_id", "sign"))
+    # Whole hours before the probe's hour, per key: at most one row per calendar hour.
+    hours = dated.groupBy(*_KEY, "bucket").agg(F.sum("cnt").alias("cnt"))
+    before_bucket = (
+        hours.select(*_KEY, "bucket", F.lit(1).alias("tie"), "cnt", *no_probe)
+        .unionByName(probes.select(*_KEY, "bucket", F.lit(0).alias("tie"), no_count, "request_id", "sign"))
         .withColumn(
-            "before_day",
-            F.sum("cnt").over(Window.partitionBy(*_KEY).orderBy("day", "tie").rowsBetween(Window.unboundedPreceding, 0)),
+            "before_bucket",
+            F.sum("cnt").over(Window.partitionBy(*_KEY).orderBy("bucket", "tie").rowsBetween(Window.unboundedPreceding, 0)),
         )
         .where(F.col("tie") == F.lit(0))
-        .select(*_PROBE, "before_day")
+        .select(*_PROBE, "before_bucket")
     )
 
-    # Rows earlier on the probe's own day, per key and day.
-    within_day = (
-        dated.select(*_KEY, "day", "t", F.lit(1).alias("tie"), "cnt", *no_probe)
-        .unionByName(probes.select(*_KEY, "day", F.col("x").alias("t"), "tie", no_count, "request_id", "sign"))
+    # Rows earlier in the probe's own hour, per key and hour.
+    within_bucket = (
+        dated.select(*_KEY, "bucket", "t", F.lit(1).alias("tie"), "cnt", *no_probe)
+        .unionByName(probes.select(*_KEY, "bucket", F.col("x").alias("t"), "tie", no_count, "request_id", "sign"))
         .withColumn(
-            "within_day",
+            "within_bucket",
             F.sum("cnt").over(
-                Window.partitionBy(*_KEY, "day").orderBy("t", "tie").rowsBetween(Window.unboundedPreceding, 0)
+                Window.partitionBy(*_KEY, "bucket").orderBy("t", "tie").rowsBetween(Window.unboundedPreceding, 0)
             ),
         )
         .where(F.col("tie") != F.lit(1))
-        .select(*_PROBE, "within_day")
+        .select(*_PROBE, "within_bucket")
     )
-    joined = _null_safe(before_day, within_day, _PROBE)
-    return joined.select(*_PROBE, (F.col("before_day") + F.col("within_day")).alias("prefix"))
+    joined = _null_safe(before_bucket, within_bucket, _PROBE)
+    return joined.select(*_PROBE, (F.col("before_bucket") + F.col("within_bucket")).alias("prefix"))
 
 
 def answer_view_requests(requests: DataFrame, hotspots: DataFrame, scratch: str | None = None) -> DataFrame:
