@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,16 +29,19 @@ def configure_session(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local-mode session without the setting gets a folder of its own on
+    this machine; on a cluster the setting is required, since a machine-local
+    folder is not visible to the executors.
+    """
+    context = spark.sparkContext
+    configured = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not configured and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardwatch-"))
+        configured = context.getCheckpointDir()
     if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that store tables need a shared folder"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
     return configured.rstrip("/")
 
 
