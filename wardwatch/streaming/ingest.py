@@ -15,13 +15,23 @@ and an undated report stays in silver with a NULL time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardwatch.operators.gold import gold_tables, hourly_security_index
-from wardwatch.plans.layers import SILVER_TABLES, build_silver, commit_batch, committed_batches, read_layer
+from wardwatch.functions.labels import status_label
+from wardwatch.operators.gold import HOUR_FORMAT, SCORE_PER_WEIGHT, dim_location, flat_hotspots
+from wardwatch.operators.silver import silver_tables
+from wardwatch.plans.layers import (
+    SILVER_TABLES,
+    SURVIVORS_TABLE,
+    build_silver,
+    commit_batch,
+    committed_batches,
+    read_layer,
+)
 from wardwatch.session import configure_session
 from wardwatch.sources.bronze import REPORT_FIELDS
-from wardwatch.sources.tables import read_table, write_table
+from wardwatch.sources.tables import read_table, read_table_if_exists, write_table
 
 # Landed report rows: the report fields as text plus feed and landing time.
 LANDED_SCHEMA = T.StructType(
@@ -33,9 +43,11 @@ LANDED_SCHEMA = T.StructType(
 )
 
 INDEX_TABLE = "gold_hourly_security_index"
+INDEX_STATE = "index_state"
+_GROUP = ["calculation_hour", "district_name"]
 LANDING_COLUMN = "landed_at"
 # Landed files taken per micro-batch; a file holds one landing whole.
-FILES_PER_BATCH = 64
+FILES_PER_BATCH = 128
 
 
 def read_landed_stream(spark: SparkSession, landing_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -55,9 +67,73 @@ def latest_silver(spark: SparkSession, root: str, before: int | None = None) ->
     return done[max(eligible)] if eligible else None
 
 
-def _index_from_silver(spark: SparkSession, silver_root: str) -> DataFrame:
-    gold = gold_tables(read_layer(spark, silver_root, SILVER_TABLES))
-    return hourly_security_index(gold["gold_flat_hotspots"])
+def _contributions(facts: DataFrame, silver: dict[str, DataFrame], sign: int) -> DataFrame:
+    """Signed per-(hour, district) counts and weight sums of ``facts``."""
+    hotspots = flat_hotspots(
+        facts, silver["dim_incident_categories"], dim_location(silver["dim_administrative_units"])
+    )
+    return hotspots.groupBy(
+        F.date_format("event_time", HOUR_FORMAT).alias("calculation_hour"), "district_name"
+    ).agg(
+        (F.count(F.lit(1)) * F.lit(sign)).alias("incidents"),
+        (F.coalesce(F.sum("severity_weight"), F.lit(0)) * F.lit(sign)).alias("weight_sum"),
+        (F.count("severity_weight") * F.lit(sign)).alias("weighted"),
+    )
+
+
+def _fold(parts: list[DataFrame]) -> DataFrame:
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return (
+        stacked.groupBy(*_GROUP)
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("incidents", "weight_sum", "weighted")])
+        .where(F.col("incidents") > F.lit(0))
+    )
+
+
+def index_from_state(state: DataFrame) -> DataFrame:
+    """The hourly index from per-(hour, district) counts and weight sums."""
+    score = F.when(
+        F.col("weighted") > F.lit(0),
+        (F.col("weight_sum") * F.lit(SCORE_PER_WEIGHT)).cast("double") / F.col("weighted"),
+    )
+    return state.select(
+        *_GROUP,
+        F.col("incidents").alias("total_incidents"),
+        score.alias("security_score"),
+        status_label(score).alias("status_label"),
+    )
+
+
+def update_index_state(
+    spark: SparkSession,
+    batch_silver: dict[str, DataFrame],
+    previous_root: str | None,
+    target_root: str,
+) -> DataFrame:
+    """Fold one micro-batch into the index state and store it under ``target_root``.
+
+    The delta is the batch's facts minus the previous versions they replace
+    (found by a null-safe semi join of the previous facts with the batch's
+    ids), each placed with the dimensions of its own silver version. Only the
+    batch and the replaced rows are joined to dimensions; the state itself is
+    one row per (hour, district).
+    """
+    batch_facts = batch_silver["fact_extracted_incidents"]
+    parts = [_contributions(batch_facts, batch_silver, 1)]
+    if previous_root is not None:
+        previous = read_layer(spark, previous_root, SILVER_TABLES)
+        ids = batch_facts.select(F.col("incident_id").alias("_id"))
+        replaced = previous["fact_extracted_incidents"].join(
+            ids, F.col("incident_id").eqNullSafe(F.col("_id")), "left_semi"
+        )
+        parts.append(_contributions(replaced, previous, -1))
+        state = read_table_if_exists(spark, f"{previous_root}/{INDEX_STATE}")
+        # A silver folder merged without the index starts the state from its facts.
+        parts.append(state if state is not None else _contributions(previous["fact_extracted_incidents"], previous, 1))
+    write_table(_fold(parts), f"{target_root}/{INDEX_STATE}")
+    return read_table(spark, f"{target_root}/{INDEX_STATE}")
 
 
 def merge_micro_batch(
@@ -74,7 +150,9 @@ def merge_micro_batch(
     build_silver(spark, batch, weights, target, previous, newest_first=LANDING_COLUMN)
     if keep_index:
         # The index reflects silver as it now stands; the stored index is replaced.
-        write_table(_index_from_silver(spark, target), f"{root}/{INDEX_TABLE}")
+        batch_silver = silver_tables(read_table(spark, f"{target}/{SURVIVORS_TABLE}"), weights)
+        state = update_index_state(spark, batch_silver, previous, target)
+        write_table(index_from_state(state), f"{root}/{INDEX_TABLE}")
     commit_batch(spark, root, f"{batch_id:09d}", target)
 
 
