@@ -67,35 +67,38 @@ def read_layer(spark: SparkSession, root: str, names: list[str]) -> dict[str, Da
     return {name: read_table(spark, f"{root}/{name}") for name in names}
 
 
-def build_silver(
+def stage_batch(
+    spark: SparkSession, raw: DataFrame, target_root: str, newest_first: str | None = None
+) -> None:
+    """Audit one raw batch and store its deduplicated rows under ``target_root``.
+
+    Nothing here depends on earlier batches, so several batches can be staged
+    at once; only the merge that follows must run in batch order.
+    """
+    configure_session(spark)
+    # The audit and the dedup both read the raw rows and run side by side.
+    run_concurrently(
+        lambda: write_audit_log(quality_audit(raw), f"{target_root}/{AUDIT_TABLE}"),
+        lambda: store_survivors(spark, raw, f"{target_root}/{SURVIVORS_TABLE}", newest_first),
+    )
+
+
+def merge_staged_batch(
     spark: SparkSession,
-    raw: DataFrame,
     weights: DataFrame | None,
     target_root: str,
     previous_root: str | None = None,
-    newest_first: str | None = None,
 ) -> DataFrame:
-    """Audit, cleanse and dedup one batch of raw reports and merge it into silver.
+    """Build the four silver tables of a staged batch and upsert them into silver.
 
-    The four tables are written under ``target_root``, each upserted by its key
-    into the table of the same name under ``previous_root`` (absent: first
-    load). The audit row is written as JSON and returned. ``newest_first``
-    names a landing-time column when the batch holds several landings, so a
-    later landing wins as if the landings had been merged one by one.
+    Each table is written under ``target_root``, upserted by its key into the
+    table of the same name under ``previous_root`` (absent: first load).
+    Returns the batch's audit row.
     """
     configure_session(spark)
     if previous_root and previous_root.rstrip("/") == target_root.rstrip("/"):
         raise ValueError("a merge must write a new silver folder, not the one it reads")
-    audit_path = f"{target_root}/{AUDIT_TABLE}"
-    survivors_path = f"{target_root}/{SURVIVORS_TABLE}"
-    # The audit and the dedup both read the raw rows and run side by side.
-    # Deduplicated rows are stored once; the four tables are derived from them.
-    run_concurrently(
-        lambda: write_audit_log(quality_audit(raw), audit_path),
-        lambda: store_survivors(spark, raw, survivors_path, newest_first),
-    )
-    batch = silver_tables(read_table(spark, survivors_path), weights)
-
+    batch = silver_tables(read_table(spark, f"{target_root}/{SURVIVORS_TABLE}"), weights)
     merged = {}
     for name, rows in batch.items():
         previous = read_table_if_exists(spark, f"{previous_root}/{name}") if previous_root else None
@@ -107,7 +110,29 @@ def build_silver(
         lambda: assert_all_unique({name: (rows, SILVER_KEYS[name]) for name, rows in batch.items()}),
         lambda: write_tables(merged),
     )
-    return read_audit_log(spark, audit_path)
+    return read_audit_log(spark, f"{target_root}/{AUDIT_TABLE}")
+
+
+def build_silver(
+    spark: SparkSession,
+    raw: DataFrame,
+    weights: DataFrame | None,
+    target_root: str,
+    previous_root: str | None = None,
+    newest_first: str | None = None,
+) -> DataFrame:
+    """Audit, cleanse and dedup one batch of raw reports and merge it into silver.
+
+    The four tables are written under ``target_root``, each upserted by its key
+    into the table of the same name under ``previous_root`` (absent: first
+    load). The audit row is written as JSON and returned. ``newest_first``
+    names a landing-time column when the batch holds several landings, so a
+    later landing wins as if the landings had been merged one by one.
+    """
+    if previous_root and previous_root.rstrip("/") == target_root.rstrip("/"):
+        raise ValueError("a merge must write a new silver folder, not the one it reads")
+    stage_batch(spark, raw, target_root, newest_first)
+    return merge_staged_batch(spark, weights, target_root, previous_root)
 
 
 def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:

@@ -46,13 +46,17 @@ def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
-def run_concurrently(*actions) -> list:
+# Independent jobs submitted together at most.
+MAX_CONCURRENT_JOBS = 4
+
+
+def run_concurrently(*actions, max_workers: int = MAX_CONCURRENT_JOBS) -> list:
     """Run independent Spark actions as concurrent jobs; re-raise the first failure.
 
     Submitting small jobs together lets the scheduler overlap them instead of
     leaving executors idle between them.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(len(actions), max_workers))) as pool:
         futures = [pool.submit(action) for action in actions]
         return [future.result() for future in futures]
 
