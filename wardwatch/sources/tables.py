@@ -35,13 +35,24 @@ def reads_from(df: DataFrame, path: str) -> bool:
     return any(_norm(f).startswith(target) or _norm(f) == target[:-1] for f in df.inputFiles())
 
 
+def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
+    try:
+        spark.read.format(fmt).load(path)
+        return True
+    except AnalysisException as err:
+        if _is_missing_path(err):
+            return False
+        return True
+
+
 def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Create or replace the table at ``path`` whole.
 
     Replacing a table that the written rows are read from would delete the
-    input before it is read, so it is refused and the stored table stays.
+    input before it is read, so it is refused and the stored table stays. The
+    input files are only listed when something already exists at ``path``.
     """
-    if reads_from(df, path):
+    if _exists(df.sparkSession, path, fmt) and reads_from(df, path):
         raise ValueError(f"refusing to overwrite {path}: the rows being written are read from it")
     df.write.format(fmt).mode("overwrite").save(path)
 
