@@ -147,3 +147,22 @@ def test_bad_bounds_are_rejected(spark, bad):
     with pytest.raises(serving.InvalidParameter):
         serving.parse_bound(bad)
     assert _one_col(spark, [bad]).select(parse_bound(F.col("v")).alias("b")).first().b is None
+
+
+def test_raw_epoch_range_matches_decoded_range(spark):
+    raws = [None, 0, -5, 1, 999, 1000, 1740787199999, 1740787200000, 1740787200001, 1743465599999, 1743465600000,
+            1740787199999999, 1740787200000000, 1740787200000999, 1743465599999999, 1743465600000000, 9999999999999,
+            10000000000000]
+    df = _one_col(spark, raws, "bigint")
+    for start, end in [
+        (datetime(2025, 3, 1), datetime(2025, 3, 31, 23, 59, 59, 999000)),
+        (datetime(2025, 3, 1, 0, 0, 0, 500), datetime(2025, 3, 31, 23, 59, 59, 999999)),
+        (datetime(1969, 12, 31), datetime(1970, 1, 2)),
+    ]:
+        covers_epoch = start <= datetime(1970, 1, 1) <= end
+        raw_rule = {r.v for r in df.where(epoch.raw_epoch_between(F.col("v"), start, end, covers_epoch)).collect()}
+        decoded = df.withColumn("t", F.coalesce(epoch.decode_epoch(F.col("v")), F.lit("1970-01-01").cast("timestamp")))
+        lo = F.lit(start.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+        hi = F.lit(end.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+        decoded_rule = {r.v for r in decoded.where(F.col("t").between(lo, hi)).collect()}
+        assert raw_rule == decoded_rule, (start, end)

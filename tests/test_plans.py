@@ -32,3 +32,9 @@ def test_core_jobs_stay_in_the_jvm(spark):
 def test_dedup_limits_each_id_before_the_shuffle(spark):
     plan = _plan(jobs.dedup_incidents(spark, data_dir("sf0.001")))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_api_time_range_reaches_the_raw_scan(spark):
+    plan = _plan(jobs.api_hotspots_range(spark, data_dir("sf0.001")))
+    pushed = plan[plan.index("PushedFilters"):].split("]")[0]
+    assert "event_time" in pushed and "GreaterThanOrEqual" in pushed

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,27 @@ def decode_epoch(raw: Column) -> Column:
     )
 
 
+def _micros(value: datetime) -> int:
+    return (value - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+
+
+def raw_epoch_between(raw: Column, start: datetime, end: datetime, unknown_kept: bool) -> Column:
+    """Raw epoch numbers whose decoded time lies in [start, end], on the raw column.
+
+    Decoding is monotone within each unit, so the decoded range is exactly one
+    range of microsecond values above the threshold and one of millisecond
+    values below it: plain comparisons that Parquet can push into the scan.
+    ``unknown_kept`` also keeps zero and NULL (unknown times).
+    """
+    lo, hi = _micros(start), _micros(end)
+    micros = (raw > F.lit(MICROS_ABOVE)) & raw.between(-(-lo // 1000) * 1000, (hi // 1000) * 1000 + 999)
+    millis = (raw <= F.lit(MICROS_ABOVE)) & (raw != F.lit(0)) & raw.between(-(-lo // 1000), hi // 1000)
+    condition = micros | millis
+    if unknown_kept:
+        condition = condition | raw.isNull() | (raw == F.lit(0))
+    return condition
+
+
 def iso_text(ts: Column) -> Column:
     """ISO 8601 with milliseconds and Z; NULL for a NULL time or the exact epoch."""
     return F.when(

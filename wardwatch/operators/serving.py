@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.functions.epoch import timestamp_literal, with_event_time_iso
+from wardwatch.functions.epoch import decode_epoch, raw_epoch_between, timestamp_literal, with_event_time_iso
 from wardwatch.functions.text import normalized_type
 
 EPOCH = datetime(1970, 1, 1)
@@ -81,6 +81,23 @@ def hotspots_in_range(hotspots: DataFrame, start: datetime | str, end: datetime
     return with_event_time_iso(in_range(hotspots, start, end))
 
 
+def exports_in_range(exports: DataFrame, start: datetime | str, end: datetime | str) -> DataFrame:
+    """Stored hotspot rows (raw epoch ``event_time``) in an inclusive decoded range.
+
+    The range is first applied to the raw numbers, where Parquet can use it to
+    skip row groups, then the times are decoded and the rows carry ISO text.
+    """
+    start, end = _as_bound(start), _as_bound(end)
+    prefiltered = exports.where(raw_epoch_between(F.col("event_time"), start, end, start <= EPOCH <= end))
+    decoded = prefiltered.withColumn("event_time", decode_epoch(F.col("event_time")))
+    return hotspots_in_range(decoded, start, end)
+
+
+def exports_all(exports: DataFrame) -> DataFrame:
+    """The unfiltered API endpoint over stored hotspot rows."""
+    return exports_in_range(exports, ALL_START, ALL_END)
+
+
 def hotspots_all(hotspots: DataFrame) -> DataFrame:
     """All rows dated 1900-01-01 to 2099-12-31, undated rows kept."""
     return hotspots_in_range(hotspots, ALL_START, ALL_END)

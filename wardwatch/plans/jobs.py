@@ -300,15 +300,15 @@ def event_time_of_day(spark, folder):
 
 
 def api_hotspots_all(spark, folder):
-    return serving.hotspots_all(_exports(spark, folder))
+    return serving.exports_all(load(spark, folder, "hotspot_exports"))
 
 
 def api_hotspots_by_type(spark, folder, incident_type=" Fire "):
-    return serving.hotspots_by_type(_exports(spark, folder), incident_type)
+    return serving.match_type(serving.exports_all(load(spark, folder, "hotspot_exports")), incident_type)
 
 
 def api_hotspots_range(spark, folder, start="2026-03-01", end="2026-03-31T23:59:59.999Z"):
-    return serving.hotspots_in_range(_exports(spark, folder), start, end)
+    return serving.exports_in_range(load(spark, folder, "hotspot_exports"), start, end)
 
 
 def dashboard_view(
