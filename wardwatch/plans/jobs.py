@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.functions.epoch import decode_epoch, iso_text, normalize_epoch as decode_times, time_of_day
+from wardwatch.functions.epoch import decode_epoch, iso_text, raw_epoch_between, time_of_day
+from wardwatch.functions.epoch import normalize_epoch as decode_times
 from wardwatch.functions.keys import surrogate_keys as add_keys
 from wardwatch.functions.parsing import cast_confidence as add_score
 from wardwatch.functions.parsing import conform_coordinates as to_decimals
@@ -315,7 +316,13 @@ def dashboard_view(
     spark, folder, incident_type="Fire", district="Quận 1", start="2026-03-01 00:00:00", end="2026-03-31 00:00:00"
 ):
     """The dashboard's incident list for one selection of stored hotspots."""
-    selection = serving.filter_incidents(_exports(spark, folder), incident_type, district, start, end)
+    raw = load(spark, folder, "hotspot_exports")
+    if start is not None and end is not None:
+        # The date range, unknown times kept, applied to the raw numbers reaches the scan.
+        raw = raw.where(
+            raw_epoch_between(F.col("event_time"), serving.parse_bound(start), serving.parse_bound(end), True)
+        )
+    selection = serving.filter_incidents(decode_times(raw), incident_type, district, start, end)
     labelled = display.severity_tag(
         display.label_incident_types(selection, load(spark, folder, "type_labels")),
         load(spark, folder, "severity_labels"),
