@@ -1,9 +1,11 @@
 """Exact substring matching between two sets of texts without a nested loop.
 
-A pattern of at least ``GRAM`` characters occurs in a text only if the
-pattern's first ``GRAM`` characters occur there, so texts are indexed by every
-``GRAM``-character piece they contain and patterns by their first piece; an
-equi-join on the piece finds all candidates and ``contains`` confirms them.
+A pattern of at least ``GRAM`` characters occurs in a text only if every
+``GRAM``-character piece of the pattern occurs there, so texts are indexed by
+every piece they contain and each pattern by its rarest piece among the texts;
+an equi-join on the piece finds all candidates and ``contains`` confirms them.
+Choosing the rarest piece keeps a common piece (one that most names share)
+from pairing every such name with every pattern.
 Shorter patterns are joined on pieces of their own length. Both inputs should
 be distinct vocabularies (names, filter texts); the index grows with the total
 length of the names, never with the product of both sets.
@@ -35,14 +37,27 @@ def substring_pairs(texts: DataFrame, text_col: str, patterns: DataFrame, patter
     wanted = patterns.where(F.col(pattern_col).isNotNull() & (F.char_length(F.col(pattern_col)) > F.lit(0)))
     length = F.char_length(F.col(pattern_col))
     matches = []
-    for size in range(1, gram + 1):
-        if size < gram:
-            keyed = wanted.where(length == F.lit(size)).withColumn("_piece", F.col(pattern_col))
-        else:
-            keyed = wanted.where(length >= F.lit(gram)).withColumn("_piece", F.substring(F.col(pattern_col), 1, gram))
+    for size in range(1, gram):
+        keyed = wanted.where(length == F.lit(size)).withColumn("_piece", F.col(pattern_col))
         index = names.select(text_col, F.explode(F.array_distinct(_pieces(F.col(text_col), size))).alias("_piece"))
-        found = index.join(keyed, "_piece").where(F.col(text_col).contains(F.col(pattern_col))).drop("_piece")
-        matches.append(found)
+        matches.append(index.join(keyed, "_piece").where(F.col(text_col).contains(F.col(pattern_col))).drop("_piece"))
+
+    index = names.select(text_col, F.explode(F.array_distinct(_pieces(F.col(text_col), gram))).alias("_piece"))
+    frequency = index.groupBy("_piece").agg(F.count(F.lit(1)).alias("_texts"))
+    long_patterns = wanted.where(length >= F.lit(gram))
+    pattern_cols = long_patterns.columns
+    candidates = long_patterns.select(
+        *pattern_cols, F.explode(F.array_distinct(_pieces(F.col(pattern_col), gram))).alias("_piece")
+    ).join(frequency, "_piece", "left")
+    # A piece no text holds rules the pattern out; otherwise key on the rarest piece.
+    texts_with_piece = F.coalesce(F.col("_texts"), F.lit(0))
+    rarest = (
+        candidates.groupBy(*pattern_cols)
+        .agg(F.min_by("_piece", texts_with_piece).alias("_piece"), F.min(texts_with_piece).alias("_n"))
+        .where(F.col("_n") > F.lit(0))
+        .drop("_n")
+    )
+    matches.append(index.join(rarest, "_piece").where(F.col(text_col).contains(F.col(pattern_col))).drop("_piece"))
     result = matches[0]
     for found in matches[1:]:
         result = result.unionByName(found)
