@@ -1,6 +1,6 @@
 """Silver and gold builds, merges and refreshes on hand-written batches."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +159,25 @@ def test_refresh_resumes_after_a_stop(spark, scratch):
     # Rerunning over committed months changes nothing.
     again = layers.refresh_layers(spark, raw, w, f"{scratch}/stopped")
     assert sorted(map(str, again.collect())) == sorted(map(str, straight.collect()))
+
+
+def test_late_arrivals_edges(spark):
+    from wardwatch.operators.audit import late_arrivals_by_feed
+
+    landed = datetime(2026, 4, 10, 12, 0)
+    rows = [
+        ("l1", "9/4/2026 12:00", "feed_a", "Fire", "X", "Y", "0.5", None, None),  # exactly 24 h: not late
+        ("l2", "9/4/2026 11:59", "feed_a", "Fire", "X", "Y", "0.5", None, None),  # 24 h 1 min: late
+        ("l3", "10/4/2026 12:30", "feed_a", "Fire", "X", "Y", "0.5", None, None),  # after landing
+        ("l4", None, "feed_a", "Fire", "X", "Y", "0.5", None, None),  # undated
+        ("l5", "1/3/2026 00:00", "feed_a", "Fire", "X", "Y", "0.5", None, None),  # weeks late
+    ]
+    got = late_arrivals_by_feed(fixtures.reports(spark, rows, landed, feed="feed_a")).collect()
+    assert len(got) == 1
+    row = got[0]
+    assert (row.feed_folder, row.landing_date, row.reports, row.dated, row.late) == ("feed_a", "2026-04-10", 5, 4, 2)
+    assert row.max_delay_hours == (landed - datetime(2026, 3, 1)) // timedelta(hours=1)
+
+    only_early = late_arrivals_by_feed(fixtures.reports(spark, rows[2:4], landed, feed="feed_a")).first()
+    # Half an hour before the event rounds down to -1 hour.
+    assert (only_early.dated, only_early.late, only_early.max_delay_hours) == (1, 0, -1)
