@@ -47,7 +47,9 @@ def _sequential(spark, scratch):
 def test_stream_equals_landing_by_landing_merges(spark, scratch):
     _land(spark, f"{scratch}/landed")
     root = f"{scratch}/stream"
-    ingest.ingest(spark, f"{scratch}/landed", root, fixtures.weights(spark), keep_index=True, files_per_batch=2)
+    # All five landings in one micro-batch: the files carry no landing column,
+    # so the later landing must win through the files' own times.
+    ingest.ingest(spark, f"{scratch}/landed", root, fixtures.weights(spark), keep_index=True, files_per_batch=5)
     expected = _sequential(spark, scratch)
     want = sorted(map(str, layers.read_layer(spark, expected, ["fact_extracted_incidents"])["fact_extracted_incidents"].collect()))
     assert _facts(spark, root) == want

@@ -51,12 +51,19 @@ FILES_PER_BATCH = 128
 
 
 def read_landed_stream(spark: SparkSession, landing_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Landed Parquet files under ``landing_root`` as a stream, oldest first."""
+    """Landed Parquet files under ``landing_root`` as a stream, oldest first.
+
+    The file source takes files in modification-time order; a file without a
+    ``landed_at`` column is dated by that same time, so the order inside a
+    micro-batch agrees with the order between micro-batches.
+    """
+    file_time = F.col("_metadata.file_modification_time").cast(T.TimestampNTZType())
     return (
         spark.readStream.schema(LANDED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
         .parquet(landing_root)
+        .withColumn(LANDING_COLUMN, F.coalesce(F.col(LANDING_COLUMN), file_time))
     )
 
 
