@@ -150,3 +150,18 @@ def heatmap_grid(hotspots: DataFrame, centroids: DataFrame, cell_degrees: str =
             F.sum("severity_weight").cast("bigint").alias("total_severity"),
         )
     )
+
+
+def placement_coverage(hotspots: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Per district name: hotspots placed by own coordinates, a centroid or the default.
+
+    A map-quality figure: districts whose incidents mostly fall back to a
+    centroid or the default point need better coordinates upstream.
+    """
+    placed = geocode(hotspots, centroids)
+    return placed.groupBy("district_name").agg(
+        F.count(F.lit(1)).alias("hotspots"),
+        F.count_if(F.col("placement") == F.lit(OWN)).alias("own"),
+        F.count_if(F.col("placement") == F.lit(CENTROID)).alias("centroid"),
+        F.count_if(F.col("placement") == F.lit(DEFAULT)).alias("fallback_default"),
+    )

@@ -448,3 +448,10 @@ SELECT district_name, strftime(day, '%Y-%m-%d') AS event_date, incidents,
   CAST(sum(incidents) OVER (PARTITION BY district_name ORDER BY day
        RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS DOUBLE) / 7.0 AS trailing_mean
 FROM daily"""
+
+PLACEMENT_COVERAGE_SQL = chain() + "," + _geocode("c.ordinal") + """
+SELECT district_name, CAST(count(*) AS BIGINT) AS hotspots,
+  CAST(count(*) FILTER (WHERE placement = 'own') AS BIGINT) AS own,
+  CAST(count(*) FILTER (WHERE placement = 'centroid') AS BIGINT) AS centroid,
+  CAST(count(*) FILTER (WHERE placement = 'default') AS BIGINT) AS fallback_default
+FROM placed GROUP BY district_name"""

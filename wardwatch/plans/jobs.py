@@ -499,3 +499,8 @@ def incident_type_classifier(spark, folder):
 def district_daily_trend(spark, folder):
     """Daily incidents per district with a trailing 7-day mean, for the trend chart."""
     return kpi.district_daily_trend(_hotspots(spark, folder))
+
+
+def placement_coverage(spark, folder):
+    """How each district's hotspots are placed on the map: own, centroid or default."""
+    return geo.placement_coverage(_stored_hotspots(spark, folder), load(spark, folder, "district_centroids"))
