@@ -51,3 +51,16 @@ def test_columnar_round_trip(spark, scratch):
     assert stored.count() == 2
     assert stored.schema == again.schema
     assert [tuple(r) for r in again.collect()] == [tuple(r) for r in bronze.read_bronze(spark, f"{scratch}/src").collect()]
+
+
+def test_json_lines_feeds_read_the_same_rows(spark, scratch):
+    # Made-up report objects for the test.
+    objects = [{"id": str(i), "title": f"t{i}", "latitude": 16.0 + i} for i in range(50)] + [{"id": "x"}]
+    _write(scratch, "arr/feed_a", bronze.DATA_FILE, json.dumps(objects))
+    _write(scratch, "lines/feed_a", bronze.DATA_FILE, "\n".join(json.dumps(o) for o in objects) + "\n")
+    arrays = bronze.read_bronze(spark, f"{scratch}/arr")
+    lines = bronze.read_bronze(spark, f"{scratch}/lines", json_lines=True)
+    assert sorted(map(tuple, arrays.collect()), key=str) == sorted(map(tuple, lines.collect()), key=str)
+    _write(scratch, "bad/feed_a", bronze.DATA_FILE, '{"id": "1"}\n{"id": "2", "title": \n')
+    with pytest.raises((Py4JJavaError, PySparkException, Exception)):
+        bronze.read_bronze(spark, f"{scratch}/bad", json_lines=True).collect()

@@ -40,26 +40,29 @@ def bronze_paths(root: str, data_file: str = DATA_FILE) -> str:
     return f"{root.rstrip('/')}/*/{data_file}"
 
 
-def read_bronze(spark: SparkSession, root: str, data_file: str = DATA_FILE) -> DataFrame:
+def read_bronze(spark: SparkSession, root: str, data_file: str = DATA_FILE, json_lines: bool = False) -> DataFrame:
     """All feeds' data files under ``root`` as one all-text table.
 
     The schema is fixed, so nothing is inferred and numbers arrive as their
     text. A truncated or malformed file fails the read instead of turning into
-    an all-NULL row. Each multi-line file is one task; convert bronze to a
+    an all-NULL row. A file holding one JSON array is read whole by one task;
+    feeds that land JSON Lines (``json_lines=True``, one object per line) are
+    split across tasks like any text file. Either way, convert bronze to a
     columnar table early (``bronze_to_columnar``) so later stages split freely.
     """
-    return (
-        spark.read.schema(BRONZE_SCHEMA)
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .json(bronze_paths(root, data_file))
-        .withColumn("feed_folder", feed_folder_of(F.col("_metadata.file_path")))
+    reader = spark.read.schema(BRONZE_SCHEMA).option("mode", "FAILFAST")
+    if not json_lines:
+        reader = reader.option("multiLine", True)
+    return reader.json(bronze_paths(root, data_file)).withColumn(
+        "feed_folder", feed_folder_of(F.col("_metadata.file_path"))
     )
 
 
-def bronze_to_columnar(spark: SparkSession, root: str, target: str, data_file: str = DATA_FILE) -> DataFrame:
+def bronze_to_columnar(
+    spark: SparkSession, root: str, target: str, data_file: str = DATA_FILE, json_lines: bool = False
+) -> DataFrame:
     """Convert the feeds' bronze files into one Parquet table and read it back."""
     from wardwatch.sources.tables import read_table, write_table
 
-    write_table(read_bronze(spark, root, data_file), target)
+    write_table(read_bronze(spark, root, data_file, json_lines), target)
     return read_table(spark, target)
