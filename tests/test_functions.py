@@ -166,3 +166,21 @@ def test_raw_epoch_range_matches_decoded_range(spark):
         hi = F.lit(end.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
         decoded_rule = {r.v for r in decoded.where(F.col("t").between(lo, hi)).collect()}
         assert raw_rule == decoded_rule, (start, end)
+
+
+@pytest.mark.parametrize("bad_type", [None, "", "  ", "\t\n"])
+def test_type_filter_needs_a_type(spark, bad_type):
+    df = spark.createDataFrame([("h1", None, "Fire")], "incident_id string, event_time timestamp, incident_type string")
+    with pytest.raises(serving.InvalidParameter):
+        serving.hotspots_by_type(df, bad_type)
+
+
+def test_range_filter_needs_readable_bounds(spark):
+    df = spark.createDataFrame([("h1", None)], "incident_id string, event_time timestamp")
+    with pytest.raises(serving.InvalidParameter):
+        serving.hotspots_in_range(df, "2026-03-01", "31/03/2026")
+    with pytest.raises(serving.InvalidParameter):
+        serving.hotspots_in_range(df, None, "2026-03-31")
+    kept = serving.hotspots_in_range(df, "1969-12-31", "1970-01-02").count()
+    dropped = serving.hotspots_in_range(df, "2026-03-01", "2026-03-31").count()
+    assert (kept, dropped) == (1, 0)
