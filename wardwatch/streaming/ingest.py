@@ -150,10 +150,13 @@ def merge_micro_batch(
     root: str,
     weights: DataFrame | None,
     keep_index: bool = False,
-) -> None:
-    """Merge one micro-batch into silver under ``root`` and commit it."""
+    previous: str | None = None,
+) -> str:
+    """Merge one micro-batch into the ``previous`` silver folder and commit it.
+
+    Returns the new silver folder.
+    """
     target = f"{root}/silver/batch={batch_id:09d}"
-    previous = latest_silver(spark, root, before=batch_id)
     build_silver(spark, batch, weights, target, previous, newest_first=LANDING_COLUMN)
     if keep_index:
         # The index reflects silver as it now stands; the stored index is replaced.
@@ -161,6 +164,7 @@ def merge_micro_batch(
         state = update_index_state(spark, batch_silver, previous, target)
         write_table(index_from_state(state), f"{root}/{INDEX_TABLE}")
     commit_batch(spark, root, f"{batch_id:09d}", target)
+    return target
 
 
 def ingest(
@@ -180,11 +184,18 @@ def ingest(
     configure_session(spark)
     weights = weights.cache() if weights is not None else None
     processed = []
+    # The commit log is read once per run; later commits are tracked here.
+    committed: dict[int, str] = {}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if max_batches is not None and len(processed) >= max_batches:
             raise _Stop()
-        merge_micro_batch(spark, batch, batch_id, root, weights, keep_index)
+        if not processed:
+            committed.update({int(b): path for b, path in committed_batches(spark, root).items()})
+        # A replayed batch merges into the silver committed before it, as the first time.
+        earlier = [b for b in committed if b < batch_id]
+        previous = committed[max(earlier)] if earlier else None
+        committed[batch_id] = merge_micro_batch(spark, batch, batch_id, root, weights, keep_index, previous)
         processed.append(batch_id)
 
     query = (
