@@ -38,3 +38,11 @@ def test_api_time_range_reaches_the_raw_scan(spark):
     plan = _plan(jobs.api_hotspots_range(spark, data_dir("sf0.001")))
     pushed = plan[plan.index("PushedFilters"):].split("]")[0]
     assert "event_time" in pushed and "GreaterThanOrEqual" in pushed
+
+
+def test_substring_matching_uses_equi_joins(spark):
+    folder = data_dir("sf0.001")
+    for name in ("geocode_fallback", "geocode_longest_match", "answer_view_requests"):
+        plan = _plan(getattr(jobs, name)(spark, folder))
+        assert "BroadcastNestedLoopJoin" not in plan, name
+        assert "CartesianProduct" not in plan, name
