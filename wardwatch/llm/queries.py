@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.llm import bpe, chat, decontaminate, licenses, quality, secrets, sharding, simhash
+from wardwatch.llm import bpe, chat, decontaminate, katz, licenses, quality, secrets, sharding, simhash
 
 N_SHARDS = 24
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -99,3 +99,12 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, with the share of their shingles there."""
     return decontaminate.leaked_items(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document; one in seven, by its id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = katz.score(_read(spark, folder, "documents"), ~held_out)
+    doc_id = F.col("key").alias("doc_id")
+    held_out = F.coalesce(F.crc32(F.col("key").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return scores.select(doc_id, held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
