@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.llm import bpe, chat, decontaminate, katz, licenses, quality, secrets, sharding, simhash
+from wardwatch.llm import bpe, chat, decontaminate, katz, licenses, passages, quality, secrets, sharding, simhash
 
 N_SHARDS = 24
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -108,3 +108,12 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     doc_id = F.col("key").alias("doc_id")
     held_out = F.coalesce(F.crc32(F.col("key").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     return scores.select(doc_id, held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that occur earlier in the corpus are removed."""
+    kept = passages.drop_repeats(_read(spark, folder, "documents"))
+    return kept.select(
+        F.col("key").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
