@@ -60,3 +60,20 @@ def test_odd_rows_and_empty_tables(spark):
     assert katz.score(docs, katz.F.lit(True)).count() == docs.count()
     assert katz.score(docs, katz.F.lit(False)).count() == docs.count()
     assert katz.score(docs.limit(0), katz.F.lit(True)).count() == 0
+
+
+def test_slices_of_a_part_add_up_to_the_whole(monkeypatch):
+    texts = katz.pa.array([prose(i % 3, 50) + " the end of the day" for i in range(20)])
+    batch = katz.pa.RecordBatch.from_arrays(
+        [katz.pa.array(range(20)), katz.pa.array(range(20)), katz.pa.array([i % 4 > 0 for i in range(20)]), texts], names=["place", "key", "trained", "text"]
+    )
+    block = katz.unpack(next(katz._deal_pairs(1, katz.np.zeros(0, katz.np.uint64))([batch])).column(1)[0].as_py())
+
+    def rows():
+        found = katz.pa.Table.from_batches(katz.count_part([block, block], {})).to_pandas()
+        number = found.groupby(["kind", "word", "place"], dropna=False).sum(numeric_only=True).round(9)
+        return number.reset_index().to_dict("list")
+
+    whole = rows()
+    monkeypatch.setattr(katz, "SLICE_TOKENS", 100)
+    assert str(rows()) == str(whole)

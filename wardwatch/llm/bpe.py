@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.llm.arrow import limit_batches
 from wardwatch.llm.lexicon import Lexicon, compile_lexicon
 
 LEXICON_WORDS = 50_000
@@ -160,6 +161,7 @@ def encode(docs: DataFrame, rules: str, text: str = "text", lexicon_words: int =
     as little-endian unsigned 32-bit integers; ``decoded`` is the text that they
     decode to. A null text is encoded like an empty one: no ids, empty text.
     """
+    limit_batches(docs.sparkSession)
     plain = Encoder(rules)
     outputs = {normal.encode(): plain.merge_chunk(normal) for normal in map(plain.normalise, frequent_words(docs, text, lexicon_words))}
     model = docs.sparkSession.sparkContext.broadcast((rules, compile_lexicon(outputs)))

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.llm.arrow import limit_batches
 from wardwatch.llm.hashing import prefix_sums, scramble, span_hashes, text_blocks, word_spans
 from wardwatch.llm.licenses import WORD_BYTES
 
@@ -143,6 +144,7 @@ def _leaks(text: Column, index) -> Column:
 def _indexes(benchmark: DataFrame, containment: float) -> list:
     """The benchmark as broadcast indexes, each over a bounded amount of text."""
     spark = benchmark.sparkSession
+    limit_batches(spark)
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = total // BLOCK_CHARS + 1

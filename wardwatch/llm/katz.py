@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.llm.arrow import limit_batches
 from wardwatch.llm.hashing import prefix_sums, span_hashes, text_blocks, word_spans
 from wardwatch.session import scratch_root
 
@@ -34,7 +35,9 @@ IS_WORD = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 END, START = np.uint64(1), np.uint64(2)
 #: Counts up to this one are discounted.
 MOST_DISCOUNTED = 5
-PART_TOKENS = 5_000_000
+PART_TOKENS = 4_000_000
+#: So many tokens of a part are counted at a time.
+SLICE_TOKENS = 400_000
 #: A word with a larger share of all tokens is split; so at most this many are.
 MOST_SPLIT_WORDS = 400
 
@@ -133,13 +136,13 @@ def _rows(kind: str, n: int, **columns: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def count_part(blocks: list[list[np.ndarray]], split_counts: dict[int, int]) -> Iterator[pa.RecordBatch]:
-    """What one part knows: sums per text, per first word, and how many pairs were seen once, twice and so on."""
+def count_slice(blocks: list[list[np.ndarray]], split_counts: dict[int, int], sums: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """What a range of second words tells about first words, missing pairs and counts; ``sums`` per text grow."""
     seconds, second = _merged([np.repeat(np.arange(len(b[1])), b[1]) for b in blocks], [b[0] for b in blocks])
     firsts, first = _merged([b[3] for b in blocks], [b[2] for b in blocks])
     starts = np.cumsum([0, *(len(b[5]) for b in blocks)])
     text = np.concatenate([start + b[4].astype(np.int64) for start, b in zip(starts, blocks)])
-    place, key, flags = (np.concatenate([b[i] for b in blocks]) for i in (5, 6, 7))
+    place, flags = (np.concatenate([b[i] for b in blocks]) for i in (5, 7))
     trained = (flags >= 2)[text]
 
     count = np.bincount(second[trained], minlength=len(seconds))
@@ -152,13 +155,11 @@ def count_part(blocks: list[list[np.ndarray]], split_counts: dict[int, int]) ->
 
     log_count = np.log10(count + 1.0)[second]
     seen = times[pair]
-    add = lambda weights: np.bincount(text, weights, len(place))
     exact = np.where(seen > MOST_DISCOUNTED, np.log10(np.maximum(seen, 1)), np.where(seen == 0, log_count, 0.0))
-    yield _rows(
-        "text", len(place), place=place.view(np.int64), key=pa.array(key.view(np.int64), mask=flags % 2 == 0),
-        tokens=np.bincount(text, minlength=len(place)), known=add(count[second] > 0).astype(np.int64), unseen=add(seen == 0).astype(np.int64),
-        base=add(log_count), seen=add(exact), **{f"n{r}": add(seen == r).astype(np.int64) for r in range(1, MOST_DISCOUNTED + 1)},
-    )
+    weights = {"tokens": None, "known": count[second] > 0, "unseen": seen == 0, "base": log_count, "seen": exact}
+    for name, weight in (weights | {f"n{r}": seen == r for r in range(1, MOST_DISCOUNTED + 1)}).items():
+        sums[name] = sums.get(name, 0) + np.bincount(text, weight, len(place))
+
     pair_second, pair_first = np.divmod(pairs, len(firsts))
     used = times > 0
     after = lambda weights: np.bincount(pair_first[used], weights[used], len(firsts)).astype(np.int64)
@@ -171,6 +172,27 @@ def count_part(blocks: list[list[np.ndarray]], split_counts: dict[int, int]) ->
     yield _rows("pairs", 1, **{f"n{r}": [int((times == r).sum())] for r in range(1, MOST_DISCOUNTED + 2)})
 
 
+def count_part(blocks: list[list[np.ndarray]], split_counts: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    """Everything one part knows, counted slice by slice; a slice is a range of second words.
+
+    Blocks hold their tokens in the order of the second word, so a slice of the
+    words is a slice of the tokens too.
+    """
+    n_slices = sum(len(b[3]) for b in blocks) // SLICE_TOKENS + 1
+    edges = [int(i * (1 << 64) / n_slices) for i in range(1, n_slices)]
+    cuts = [[0, *np.searchsorted(b[0], np.array(edges, np.uint64)).tolist(), len(b[0])] for b in blocks]
+    tokens_before = [np.concatenate([[0], np.cumsum(b[1])]) for b in blocks]
+    sums: dict[str, np.ndarray] = {}
+    for i in range(n_slices):
+        words = [slice(c[i], c[i + 1]) for c in cuts]
+        tokens = [slice(int(t[w.start]), int(t[w.stop])) for t, w in zip(tokens_before, words)]
+        if any(t.stop > t.start for t in tokens):
+            yield from count_slice([[b[0][w], b[1][w], b[2], b[3][t], b[4][t], *b[5:]] for b, w, t in zip(blocks, words, tokens)], split_counts, sums)
+    place, key, flags = (np.concatenate([b[i] for b in blocks]) for i in (5, 6, 7))
+    whole = {name: total if name in ("base", "seen") else total.astype(np.int64) for name, total in sums.items()}
+    yield _rows("text", len(place), place=place.view(np.int64), key=pa.array(key.view(np.int64), mask=flags % 2 == 0), **whole)
+
+
 def _count_parts(split_counts: dict[int, int]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, blocks = None, []
@@ -211,6 +233,7 @@ def score(docs: DataFrame, trained: Column, key: str = "doc_id", text: str = "te
     so repeated rows and null keys keep their own results.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     folder = scratch_root(spark, "katz")
     trained = F.coalesce(trained, F.lit(True))
     docs = docs.select(F.monotonically_increasing_id().alias("place"), F.col(key).cast("long").alias("key"), trained.alias("trained"), F.col(text).alias("text"))

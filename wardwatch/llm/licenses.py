@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.llm.arrow import limit_batches
+
 # Phrases whose places are counted, and the label of each.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 # Further sentences that only one family of licences uses.
@@ -159,4 +161,5 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     ``score`` says how freely the text may be reused: the least free of its
     statements counts, and a text without any has 0. A null text has no words.
     """
+    limit_batches(docs.sparkSession)
     return docs.select(F.struct("*").alias("row"), F.arrow_udf(_scan, FOUND_TYPE)(F.col(text)).alias("found")).select("row", "found.*")

@@ -6,10 +6,12 @@ removed: in a document of smaller id, or earlier in the same one.
 Each 100-byte string has an anchor: the 32 bytes in it with the smallest hash,
 the first of equals. Equal strings have equal anchors, so it is enough to
 compare the surroundings of equal anchors. A first pass over the texts finds
-which anchors occur more than once and notes them in a bit filter of fixed
-size. A second pass sends the surroundings of those anchors to the partition of
-the anchor. There a run-length index over the distinct surroundings streams out
-all long matches, and the earliest place of each string is kept.
+which anchors occur more than once, and which of them in different surroundings,
+and notes them in bit filters of fixed size. A second pass sends the places of
+repeated anchors to the partition of the anchor, with a hash of what surrounds
+them; the bytes themselves go along only where surroundings differ. There a
+run-length index over the distinct surroundings streams out all long matches,
+and the earliest place of each string is kept.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.llm.arrow import limit_batches
 from wardwatch.llm.hashing import prefix_sums, span_hashes, text_blocks
 from wardwatch.llm.katz import pack, unpack
 from wardwatch.llm.runindex import RunIndex
@@ -28,10 +31,10 @@ from wardwatch.session import scratch_root
 
 LENGTH = 100
 ANCHOR = 32
-#: log2 of the bits of the anchor filter: 16 MB. If very many anchors repeat, more surroundings are compared, with the same result.
-FILTER_BITS = 27
-PART_BYTES = 32 << 20
-INDEX_BYTES = 1 << 20
+#: log2 of the bits of each anchor filter: 8 MB. If very many anchors repeat, more surroundings are compared, with the same result.
+FILTER_BITS = 26
+PART_BYTES = 16 << 20
+INDEX_BYTES = 1 << 19
 SPAN = "key bigint, digest bigint, start bigint, end bigint"
 
 
@@ -88,40 +91,55 @@ def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[list
 def _deal_anchors(part_bits: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [anchored_stretches(data, offsets)[0] for _, offsets, data in text_blocks(batch.column(0))]
-            hashes, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+            found = [np.zeros((2, 0), np.uint64)]
+            for _, offsets, data in text_blocks(batch.column(0)):
+                hashes, start, end, _ = anchored_stretches(data, offsets)
+                found.append(np.stack([hashes, span_hashes(prefix_sums(data), start, end)]))
+            hashes, content = np.concatenate(found, axis=1)
+            content, one, n = np.unique(content, return_index=True, return_counts=True)
+            hashes = hashes[one]
             for part, at in _parted(hashes, part_bits):
-                yield _packed(part, hashes[at], np.minimum(n[at], 2).astype(np.uint8))
+                yield _packed(part, hashes[at], content[at], np.minimum(n[at], 2).astype(np.uint8))
 
     return deal
 
 
 def _repeated_anchors(part_bits: int):
-    """The filter's bits for one part's range of hashes, set where an anchor occurs twice."""
+    """Both filters' bits for one part's range of hashes: anchors that occur twice, and in different surroundings."""
+
+    def filter_bits(part: int, hashes: np.ndarray) -> bytes:
+        bits = np.zeros(1 << (FILTER_BITS - part_bits), bool)
+        bits[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64) - (part << (FILTER_BITS - part_bits))] = True
+        return np.packbits(bits).tobytes()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, blocks in _by_part(batches):
-            hashes, at = np.unique(np.concatenate([b[0] for b in blocks]), return_inverse=True)
-            twice = hashes[np.bincount(at, np.concatenate([b[1] for b in blocks])) > 1]
-            bits = np.zeros(1 << (FILTER_BITS - part_bits), bool)
-            bits[(twice >> np.uint64(64 - FILTER_BITS)).astype(np.int64) - (part << (FILTER_BITS - part_bits))] = True
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], names=["part", "bits"])
+            hashes, content, n = (np.concatenate([b[i] for b in blocks]) for i in range(3))
+            _, one = np.unique(content, return_index=True)
+            anchors, at = np.unique(hashes, return_inverse=True)
+            twice = filter_bits(part, anchors[np.bincount(at, n) > 1])
+            varied = filter_bits(part, anchors[np.bincount(at[one]) > 1])
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([twice], pa.binary()), pa.array([varied], pa.binary())], names=["part", "twice", "varied"])
 
     return find
 
 
-def _deal_stretches(part_bits: int, repeated):
-    """The surroundings of repeated anchors; within a batch of texts, equal ones are sent once with all their places."""
+def _is_set(bits: bytes, hashes: np.ndarray) -> np.ndarray:
+    bit = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (np.frombuffer(bits, np.uint8)[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _deal_stretches(part_bits: int, filters):
+    """The surroundings of repeated anchors; within a block of texts, equal ones are sent once with all their places."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(repeated.value, np.uint8)
+        twice, varied = filters.value
         for batch in batches:
             key = np.asarray(batch.column("key").fill_null(np.iinfo(np.int64).max))
             digest = np.asarray(batch.column("digest"))
             for first, offsets, data in text_blocks(batch.column("text")):
                 hashes, start, end, row = anchored_stretches(data, offsets)
-                bit = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                here = np.flatnonzero(bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
+                here = np.flatnonzero(_is_set(twice, hashes))
                 if not len(here):
                     continue
                 hashes, start, end, row = hashes[here], start[here], end[here], row[here]
@@ -130,12 +148,13 @@ def _deal_stretches(part_bits: int, repeated):
                     _, one, which = np.unique(content[at], return_index=True, return_inverse=True)
                     one = at[one]
                     length = end[one] - start[one]
-                    within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+                    sent = np.where(_is_set(varied, hashes[one]), length, 0)
+                    within = np.arange(sent.sum()) - np.repeat(np.cumsum(sent) - sent, sent)
                     rows, row_at = np.unique(row[at], return_inverse=True)
                     yield _packed(
-                        part, hashes[one], content[one], length.astype(np.uint32), data[np.repeat(start[one], length) + within],
+                        part, hashes[one], content[one], length.astype(np.uint32), data[np.repeat(start[one], sent) + within],
                         which.astype(np.uint32), row_at.astype(np.uint32), (start[at] - offsets[row[at]]).astype(np.uint64),
-                        key[first + rows].view(np.uint64), digest[first + rows].view(np.uint64),
+                        key[first + rows].view(np.uint64), digest[first + rows].view(np.uint64), (sent > 0).astype(np.uint8),
                     )
 
     return deal
@@ -144,7 +163,8 @@ def _deal_stretches(part_bits: int, repeated):
 def earlier_spans(blocks: list[list[np.ndarray]]) -> tuple[np.ndarray, ...]:
     """Text (key and digest), start and end of what starts earlier elsewhere, among one part's surroundings."""
     anchor, content, length, data = (np.concatenate([b[i] for b in blocks]) for i in range(4))
-    first_byte = np.cumsum(length, dtype=np.int64) - length
+    sent = length * np.concatenate([b[9] for b in blocks])
+    first_byte = np.cumsum(sent, dtype=np.int64) - sent
     n_contents, n_texts = (np.cumsum([0, *(len(b[i]) for b in blocks)]) for i in (0, 7))
     which = np.concatenate([n + b[4].astype(np.int64) for n, b in zip(n_contents, blocks)])
     text = np.concatenate([n + b[5].astype(np.int64) for n, b in zip(n_texts, blocks)])
@@ -236,6 +256,7 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", part_
     bytes are kept whole.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     folder = scratch_root(spark, "passages")
     body = F.coalesce(F.col(text), F.lit(""))
     docs = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(body).alias("digest"), body.alias("text"))
@@ -244,14 +265,15 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", part_
     n_parts = 1 << part_bits
 
     anchors = docs.select("text").mapInArrow(_deal_anchors(part_bits), "part int, packed binary")
-    repeated = anchors.repartition(n_parts, "part").sortWithinPartitions("part").mapInArrow(_repeated_anchors(part_bits), "part int, bits binary")
-    bits = bytearray(1 << (FILTER_BITS - 3))
-    size = len(bits) >> part_bits
-    for row in repeated.toLocalIterator():
-        bits[row.part * size : (row.part + 1) * size] = row.bits
-    bits = spark.sparkContext.broadcast(bytes(bits))
-
-    stretches = docs.mapInArrow(_deal_stretches(part_bits, bits), "part int, packed binary")
+    repeated = anchors.repartition(n_parts, "part").sortWithinPartitions("part").mapInArrow(_repeated_anchors(part_bits), "part int, twice binary, varied binary")
+    twice, varied = (bytearray(1 << (FILTER_BITS - 3)) for _ in range(2))
+    size = len(twice) >> part_bits
+    for row in repeated.collect():
+        twice[row.part * size : (row.part + 1) * size] = row.twice
+        varied[row.part * size : (row.part + 1) * size] = row.varied
+    filters = spark.sparkContext.broadcast((bytes(twice), bytes(varied)))
+
+    stretches = docs.mapInArrow(_deal_stretches(part_bits, filters), "part int, packed binary")
     spans = stretches.repartition(n_parts, "part").sortWithinPartitions("part").mapInArrow(_find_spans, SPAN)
     spans.write.parquet(f"{folder}/spans")
     spans = spark.read.parquet(f"{folder}/spans").distinct().groupBy("key", "digest").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

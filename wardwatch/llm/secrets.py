@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.llm.arrow import limit_batches
+
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -162,6 +164,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     ``spans`` holds kind, start and end (code points, end exclusive) in order;
     it is empty for a null or clean text, and ``redacted`` is then null.
     """
+    limit_batches(docs.sparkSession)
     return docs.select(F.struct("*").alias("row"), F.arrow_udf(_scan, FOUND_TYPE)(F.col(text)).alias("found")).select("row", "found.*")
 
 

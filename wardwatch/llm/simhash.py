@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.llm.arrow import limit_batches
 from wardwatch.llm.components import connected_components
 from wardwatch.session import scratch_root
 
@@ -169,6 +170,7 @@ def _store_groups(docs: DataFrame, folder: str, key: str, text: str, carry: list
     rows, the one stored first.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     docs.select(
         F.struct(*carry).alias("row"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("place"), with_fingerprint(F.col(text), shingle_words).alias("fingerprint")
     ).write.parquet(f"{folder}/fingerprints")
