@@ -39,16 +39,22 @@ def prepare_reports(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return typed.select(*PREPARED_COLUMNS, *extra)
 
 
-def dedup_incidents(prepared: DataFrame, newest_first: str | None = None) -> DataFrame:
+def dedup_landings(prepared: DataFrame, landing: str) -> DataFrame:
+    """Keep one row per id and landing, and mark those of which a later landing holds the id.
+
+    ``landing`` names the landing time. Superseded rows still name sources,
+    categories and places, as they would if each landing were merged alone.
+    """
+    best = F.row_number().over(Window.partitionBy("id", landing).orderBy(*survivor_order()))
+    kept = prepared.withColumn("_survivor", best).where(F.col("_survivor") == 1)
+    return kept.select(*PREPARED_COLUMNS, landing, (F.col(landing) < F.max(landing).over(Window.partitionBy("id"))).alias("superseded"))
+
+
+def dedup_incidents(prepared: DataFrame) -> DataFrame:
     """Keep one row per id (all NULL ids are one id) in survivor order.
 
     Spark plans the rank filter as a window group limit, so each map task keeps
     only its best row per id before the shuffle: a hot id costs one row per task.
-    ``newest_first`` names a column ranked before the survivor order, so rows of
-    a later landing win, as if landings had been merged one after another.
     """
-    order = survivor_order()
-    if newest_first:
-        order = [F.col(newest_first).desc_nulls_last(), *order]
-    ranked = prepared.withColumn("_survivor", F.row_number().over(Window.partitionBy("id").orderBy(*order)))
+    ranked = prepared.withColumn("_survivor", F.row_number().over(Window.partitionBy("id").orderBy(*survivor_order())))
     return ranked.where(F.col("_survivor") == 1).select(*PREPARED_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.operators.substring import substring_pairs
+from wardwatch.session import scratch_root
 
 # Map point used when neither own coordinates nor a centroid apply.
 DEFAULT_LAT = "10.7769"
@@ -64,7 +65,10 @@ def geocode(
     own coordinates nor a matching centroid.
     """
     default_lat, default_lon = default
-    located = hotspots.join(_centroid_lookup(hotspots, centroids, match), "district_name", "left")
+    # Stored first: Spark then knows how small it is and need not shuffle the hotspots.
+    lookup_path = f"{scratch_root(hotspots.sparkSession, 'centroids')}/lookup"
+    _centroid_lookup(hotspots, centroids, match).write.parquet(lookup_path)
+    located = hotspots.join(hotspots.sparkSession.read.parquet(lookup_path), "district_name", "left")
     own = _has_position(F.col("lat"), F.col("lon"))
     centroid = F.col("_c_lat").isNotNull()
     # A centroid's double is read in its shortest decimal form.

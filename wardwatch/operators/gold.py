@@ -114,7 +114,7 @@ def hourly_security_index(hotspots: DataFrame) -> DataFrame:
 def gold_tables(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     facts = silver["fact_extracted_incidents"]
     categories = silver["dim_incident_categories"]
-    locations = dim_location(silver["dim_administrative_units"])
+    locations = silver["dim_location"] if "dim_location" in silver else dim_location(silver["dim_administrative_units"])
     hotspots = flat_hotspots(facts, categories, locations)
     return {
         "dim_location": locations,

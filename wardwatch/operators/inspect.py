@@ -62,9 +62,14 @@ def ranked_top(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     )
 
 
-def latest_incidents(details: DataFrame, n: int = LATEST_N) -> DataFrame:
-    """Newest incidents first, undated last, ties by incident id."""
+def latest_incidents(silver: dict[str, DataFrame], n: int = LATEST_N) -> DataFrame:
+    """Newest incidents with their names, undated last, ties by incident id.
+
+    The newest facts are picked first, so only those are joined to names.
+    """
     order = [F.col("event_timestamp").desc_nulls_last(), F.col("incident_id").asc_nulls_last()]
+    newest = silver["fact_extracted_incidents"].orderBy(*order).limit(n)
+    details = incident_details({**silver, "fact_extracted_incidents": newest})
     return ranked_top(details, order, n).drop("incident_id")
 
 

@@ -30,7 +30,7 @@ ALL, TYPE, RANGE = "all", "type", "range"
 
 # Date bounds accepted in requests: a date, or a date and time with a space or
 # T, optional milliseconds and an optional Z.
-BOUND_TEXT = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(?:\.(\d{1,3}))?Z?)?$"
+BOUND_TEXT = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(?:\.(\d{1,3}))?Z?)?\z"
 
 _KEY = ["scope", "tkey", "dkey"]
 

@@ -25,7 +25,7 @@ ALL_END = datetime(2099, 12, 31)
 # Date bounds the API accepts: a date (midnight), a date and time with a space
 # or a T, optional milliseconds and an optional Z, all read as UTC.
 _BOUND = re.compile(
-    r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,3}))?(Z)?)?$"
+    r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,3}))?(Z)?)?"
 )
 
 
@@ -37,7 +37,7 @@ def parse_bound(text: str | None) -> datetime:
     """Read one API date bound; raise InvalidParameter when unreadable."""
     if text is None:
         raise InvalidParameter("a date bound is required")
-    match = _BOUND.match(text)
+    match = _BOUND.fullmatch(text)
     if not match:
         raise InvalidParameter(f"unreadable date bound {text!r}")
     year, month, day, hour, minute, second, millis, _ = match.groups()

@@ -12,21 +12,6 @@ SOURCE_TYPE = "News"
 DEFAULT_WEIGHT = 1
 CITY_LEVEL, DISTRICT_LEVEL = "City", "District"
 
-FACT_COLUMNS = [
-    "incident_id",
-    "source_id",
-    "category_id",
-    "city_unit_id",
-    "district_unit_id",
-    "event_timestamp",
-    "title",
-    "summary",
-    "confidence_score",
-    "url",
-    "latitude",
-    "longitude",
-]
-
 # Merge key of each silver table.
 SILVER_KEYS = {
     "dim_sources": ["source_id"],
@@ -103,9 +88,11 @@ def fact_extracted_incidents(survivors: DataFrame) -> DataFrame:
 
 
 def silver_tables(survivors: DataFrame, weights: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The dimensions of all ``survivors``, and the facts of those not marked as superseded."""
+    current = survivors.where("NOT superseded") if "superseded" in survivors.columns else survivors
     return {
         "dim_sources": dim_sources(survivors),
         "dim_incident_categories": dim_incident_categories(survivors, weights),
         "dim_administrative_units": dim_administrative_units(survivors),
-        "fact_extracted_incidents": fact_extracted_incidents(survivors),
+        "fact_extracted_incidents": fact_extracted_incidents(current),
     }

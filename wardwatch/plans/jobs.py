@@ -52,7 +52,9 @@ def _silver(spark, folder):
 
 
 def _gold(spark, folder):
-    return gold.gold_tables(_silver(spark, folder))
+    """Gold of all reports; the dimensions are stored first, so Spark knows how small they are when it joins them."""
+    silver = layers.with_stored_dimensions(spark, _silver(spark, folder), scratch_root(spark, "dimensions"))
+    return gold.gold_tables(silver)
 
 
 def _hotspots(spark, folder):
@@ -156,7 +158,7 @@ def incident_details(spark, folder):
 
 
 def latest_incidents(spark, folder, n: int = inspect.LATEST_N):
-    return inspect.latest_incidents(inspect.incident_details(_silver(spark, folder)), n)
+    return inspect.latest_incidents(_silver(spark, folder), n)
 
 
 def upsert(spark, folder):
@@ -344,9 +346,9 @@ def dashboard_view(
 
 
 def dashboard_kpis(spark, folder):
-    """Opening-view figures; the per-type chart rows are shown alongside."""
+    """Opening-view figures; the counts per type for the chart are stored alongside."""
     selection = serving.filter_incidents(_exports(spark, folder))
-    kpi.incidents_by_type(selection).show(truncate=False)
+    tables.write_table(kpi.incidents_by_type(selection), f"{scratch_root(spark, 'dashboard')}/incidents_by_type")
     return kpi.dashboard_kpis(selection, hourly_security_index(spark, folder))
 
 
@@ -421,7 +423,7 @@ def inspect_silver(spark, folder):
     silver_root = scratch_root(spark, "inspect_silver")
     layers.build_silver(spark, _reports(spark, folder), _weights(spark, folder), silver_root)
     stored = layers.read_layer(spark, silver_root, layers.SILVER_TABLES)
-    inspect.latest_incidents(inspect.incident_details(stored)).show(truncate=False)
+    inspect.latest_incidents(stored).show(truncate=False)
     return inspect.table_row_counts(stored)
 
 

@@ -7,6 +7,7 @@ input. Gold is recomputed from all of silver and replaces the previous gold.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardwatch.operators.audit import quality_audit
-from wardwatch.operators.dedup import dedup_incidents, prepare_reports
-from wardwatch.operators.gold import GOLD_KEYS, gold_tables, hourly_security_index
+from wardwatch.operators.dedup import dedup_incidents, dedup_landings, prepare_reports
+from wardwatch.operators.gold import GOLD_KEYS, dim_location, gold_tables, hourly_security_index
 from wardwatch.operators.merge import assert_all_unique, upsert
 from wardwatch.operators.silver import SILVER_KEYS, silver_tables
 from wardwatch.session import configure_session
@@ -33,6 +34,8 @@ SILVER_TABLES = list(SILVER_KEYS)
 GOLD_TABLES = list(GOLD_KEYS)
 AUDIT_TABLE = "quality_audit_log"
 SURVIVORS_TABLE = "_survivors"
+# When each stored fact landed; only kept where landings may arrive out of order.
+LANDINGS_TABLE = "_landings"
 
 
 def silver_in_memory(raw: DataFrame, weights: DataFrame | None) -> dict[str, DataFrame]:
@@ -44,7 +47,20 @@ def silver_in_memory(raw: DataFrame, weights: DataFrame | None) -> dict[str, Dat
     return silver_tables(dedup_incidents(prepare_reports(raw)), weights)
 
 
-def store_survivors(spark: SparkSession, raw: DataFrame, path: str, newest_first: str | None = None) -> DataFrame:
+def mark_superseded(spark: SparkSession, survivors: DataFrame, landing: str, previous_root: str | None) -> DataFrame:
+    """Also mark rows of which silver already holds a later landing."""
+    landings = read_table_if_exists(spark, f"{previous_root}/{LANDINGS_TABLE}") if previous_root else None
+    if landings is None:
+        return survivors
+    known = landings.select(F.col("incident_id").alias("_id"), F.col(landing).alias("_landed"))
+    late = F.coalesce(F.col(landing) < F.col("_landed"), F.lit(False))
+    joined = survivors.join(known, F.col("id").eqNullSafe(F.col("_id")), "left")
+    return joined.withColumn("superseded", F.col("superseded") | late).drop("_id", "_landed")
+
+
+def store_survivors(
+    spark: SparkSession, raw: DataFrame, path: str, landing: str | None = None, previous_root: str | None = None
+) -> DataFrame:
     """Deduplicate once, store the surviving rows at ``path`` and scan them back.
 
     The dedup is the widest shuffle of the silver build; storing its result
@@ -52,8 +68,11 @@ def store_survivors(spark: SparkSession, raw: DataFrame, path: str, newest_first
     read the stored rows, pruned to the columns each needs, instead of
     repeating the shuffle per table.
     """
-    extra = (newest_first,) if newest_first else ()
-    write_table(dedup_incidents(prepare_reports(raw, extra), newest_first), path)
+    if landing:
+        survivors = dedup_landings(prepare_reports(raw, (landing,)), landing)
+        write_table(mark_superseded(spark, survivors, landing, previous_root), path)
+    else:
+        write_table(dedup_incidents(prepare_reports(raw)), path)
     return read_table(spark, path)
 
 
@@ -62,24 +81,37 @@ def staged_silver(spark: SparkSession, raw: DataFrame, weights: DataFrame | None
     return silver_tables(store_survivors(spark, raw, f"{scratch}/{SURVIVORS_TABLE}"), weights)
 
 
+def with_stored_dimensions(spark: SparkSession, silver: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Silver with its dimensions and the gold locations written under ``root`` and read back.
+
+    Spark knows the size of a stored table. It sends a small one to all tasks,
+    where a computed one makes it shuffle all facts by district.
+    """
+    names = [name for name in SILVER_TABLES if name.startswith("dim_")]
+    write_tables({f"{root}/{name}": silver[name] for name in names})
+    stored = read_layer(spark, root, names)
+    write_table(dim_location(stored["dim_administrative_units"]), f"{root}/dim_location")
+    return {**silver, **stored, "dim_location": read_table(spark, f"{root}/dim_location")}
+
+
 def read_layer(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
     """Stored tables of a layer; a table that cannot be loaded is an error."""
     return {name: read_table(spark, f"{root}/{name}") for name in names}
 
 
 def stage_batch(
-    spark: SparkSession, raw: DataFrame, target_root: str, newest_first: str | None = None
+    spark: SparkSession,
+    raw: DataFrame,
+    target_root: str,
+    newest_first: str | None = None,
+    previous_root: str | None = None,
 ) -> None:
-    """Audit one raw batch and store its deduplicated rows under ``target_root``.
-
-    Nothing here depends on earlier batches, so several batches can be staged
-    at once; only the merge that follows must run in batch order.
-    """
+    """Audit one raw batch and store its deduplicated rows under ``target_root``."""
     configure_session(spark)
     # The audit and the dedup both read the raw rows and run side by side.
     run_concurrently(
         lambda: write_audit_log(quality_audit(raw), f"{target_root}/{AUDIT_TABLE}"),
-        lambda: store_survivors(spark, raw, f"{target_root}/{SURVIVORS_TABLE}", newest_first),
+        lambda: store_survivors(spark, raw, f"{target_root}/{SURVIVORS_TABLE}", newest_first, previous_root),
     )
 
 
@@ -88,6 +120,7 @@ def merge_staged_batch(
     weights: DataFrame | None,
     target_root: str,
     previous_root: str | None = None,
+    newest_first: str | None = None,
 ) -> DataFrame:
     """Build the four silver tables of a staged batch and upsert them into silver.
 
@@ -98,8 +131,13 @@ def merge_staged_batch(
     configure_session(spark)
     if previous_root and previous_root.rstrip("/") == target_root.rstrip("/"):
         raise ValueError("a merge must write a new silver folder, not the one it reads")
-    batch = silver_tables(read_table(spark, f"{target_root}/{SURVIVORS_TABLE}"), weights)
+    survivors = read_table(spark, f"{target_root}/{SURVIVORS_TABLE}")
+    batch = silver_tables(survivors, weights)
     merged = {}
+    if newest_first:
+        landings = survivors.where("NOT superseded").select(F.col("id").alias("incident_id"), newest_first)
+        known = read_table_if_exists(spark, f"{previous_root}/{LANDINGS_TABLE}") if previous_root else None
+        merged[f"{target_root}/{LANDINGS_TABLE}"] = upsert(known, landings, ["incident_id"], check_unique=False)
     for name, rows in batch.items():
         previous = read_table_if_exists(spark, f"{previous_root}/{name}") if previous_root else None
         merged[f"{target_root}/{name}"] = upsert(previous, rows, SILVER_KEYS[name], check_unique=False)
@@ -126,13 +164,13 @@ def build_silver(
     The four tables are written under ``target_root``, each upserted by its key
     into the table of the same name under ``previous_root`` (absent: first
     load). The audit row is written as JSON and returned. ``newest_first``
-    names a landing-time column when the batch holds several landings, so a
-    later landing wins as if the landings had been merged one by one.
+    names a landing-time column when landings may come several at a time or out
+    of order: the latest landing of an id wins whenever it arrives.
     """
     if previous_root and previous_root.rstrip("/") == target_root.rstrip("/"):
         raise ValueError("a merge must write a new silver folder, not the one it reads")
-    stage_batch(spark, raw, target_root, newest_first)
-    return merge_staged_batch(spark, weights, target_root, previous_root)
+    stage_batch(spark, raw, target_root, newest_first, previous_root)
+    return merge_staged_batch(spark, weights, target_root, previous_root, newest_first)
 
 
 def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
@@ -143,14 +181,15 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> DataFra
     """
     configure_session(spark)
     silver = read_layer(spark, silver_root, SILVER_TABLES)
-    gold = gold_tables(silver)
+    write_table(dim_location(silver["dim_administrative_units"]), f"{gold_root}/dim_location")
+    gold = gold_tables({**silver, "dim_location": read_table(spark, f"{gold_root}/dim_location")})
     # Hotspots are served by time range: rows sorted by time inside each file
     # give row groups narrow time statistics, so pushed-down ranges skip most.
     gold["gold_flat_hotspots"] = gold["gold_flat_hotspots"].sortWithinPartitions("event_time")
     write_tables(
         {
             f"{gold_root}/{name}": gold[name]
-            for name in ("dim_location", "dim_time", "dim_incident", "fact_security_events", "gold_flat_hotspots")
+            for name in ("dim_time", "dim_incident", "fact_security_events", "gold_flat_hotspots")
         }
     )
     hotspots = read_table(spark, f"{gold_root}/gold_flat_hotspots")
@@ -177,33 +216,39 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("batch", T.StringType(), False),
         T.StructField("silver_root", T.StringType(), False),
         T.StructField("committed_at", T.StringType(), False),
+        T.StructField("raw_rows", T.LongType(), True),
     ]
 )
 
 
 def committed_batches(spark: SparkSession, root: str) -> dict[str, str]:
-    """Batches already merged into silver, with the silver folder each produced."""
+    """Batches already merged into silver, with the silver folder each produced last."""
+    return {batch: folder for batch, (folder, _) in committed_with_rows(spark, root).items()}
+
+
+def committed_with_rows(spark: SparkSession, root: str) -> dict[str, tuple[str, int | None]]:
+    """Silver folder and number of raw rows of each batch as last committed."""
     log = read_table_if_exists(spark, f"{root}/_commits", "json", COMMIT_SCHEMA)
     if log is None:
         return {}
-    return {r["batch"]: r["silver_root"] for r in log.select("batch", "silver_root").collect()}
+    return {r["batch"]: (r["silver_root"], r["raw_rows"]) for r in log.orderBy("committed_at").collect()}
 
 
-def commit_batch(spark: SparkSession, root: str, batch: str, silver_root: str) -> None:
+def commit_batch(spark: SparkSession, root: str, batch: str, silver_root: str, raw_rows: int | None = None) -> None:
     """Record a merged batch; written only after all its tables are stored."""
     record = spark.createDataFrame(
-        [(batch, silver_root, datetime.now(timezone.utc).isoformat())], COMMIT_SCHEMA
+        [(batch, silver_root, datetime.now(timezone.utc).isoformat(), raw_rows)], COMMIT_SCHEMA
     )
     record.coalesce(1).write.mode("append").json(f"{root}/_commits")
 
 
-def month_batches(raw: DataFrame, column: str = "landed_at") -> list[str]:
-    """Landing months present in ``raw``, ascending, as 'yyyy-MM'.
+def month_batches(raw: DataFrame, column: str = "landed_at") -> dict[str, int]:
+    """Landing months present in ``raw``, ascending, as 'yyyy-MM', with their row counts.
 
     Only the distinct months reach the driver: a handful of values.
     """
-    months = raw.select(F.date_format(F.col(column), "yyyy-MM").alias("m")).distinct().orderBy("m").collect()
-    return [r["m"] for r in months if r["m"] is not None]
+    months = raw.groupBy(F.date_format(F.col(column), "yyyy-MM").alias("m")).agg(F.count("*").alias("n")).orderBy("m").collect()
+    return {r["m"]: r["n"] for r in months if r["m"] is not None}
 
 
 def _month_filter(column: str, month: str):
@@ -226,25 +271,29 @@ def refresh_layers(
     """Merge each landing month into silver in order, then rebuild gold once.
 
     Progress is kept in a commit log under ``root``: a rerun skips committed
-    months and resumes with the first uncommitted one. ``stop_after`` stops
+    months and resumes with the first uncommitted one. A committed month that
+    has grown since is merged again, and so are the months after it, into new
+    folders: their facts win over it as before. ``stop_after`` stops
     after that many newly merged months (for controlled restarts) and returns
     None. Returns the final stored hourly index.
     """
     configure_session(spark)
     if weights is not None:
         weights = weights.cache()
-    done = committed_batches(spark, root)
+    done = committed_with_rows(spark, root)
     previous = None
     merged_now = 0
-    for month in month_batches(raw, column):
-        if month in done:
-            previous = done[month]
+    grown = False
+    for month, rows in month_batches(raw, column).items():
+        if month in done and not grown and done[month][1] == rows:
+            previous = done[month][0]
             continue
+        grown = grown or month in done
         if stop_after is not None and merged_now >= stop_after:
             return None
-        target = f"{root}/silver/batch={month}"
+        target = f"{root}/silver/batch={month}" + (f"-{uuid.uuid4().hex[:8]}" if month in done else "")
         build_silver(spark, raw.where(_month_filter(column, month)), weights, target, previous)
-        commit_batch(spark, root, month, target)
+        commit_batch(spark, root, month, target, rows)
         previous = target
         merged_now += 1
     if previous is None:

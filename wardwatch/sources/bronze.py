@@ -32,8 +32,8 @@ _FOLDER_OF_FILE = r"([^/]+)/[^/]+$"
 
 
 def feed_folder_of(path_col) -> F.Column:
-    """Name of the folder holding a file."""
-    return F.regexp_extract(path_col, _FOLDER_OF_FILE, 1)
+    """Name of the folder holding a file, decoded from the file's URI (where a plus stands for itself)."""
+    return F.url_decode(F.replace(F.regexp_extract(path_col, _FOLDER_OF_FILE, 1), F.lit("+"), F.lit("%2B")))
 
 
 def bronze_paths(root: str, data_file: str = DATA_FILE) -> str:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,17 +24,23 @@ class TableNotFound(FileNotFoundError):
     """Raised when a path holds no table."""
 
 
-def _norm(path: str) -> str:
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-    return path.rstrip("/")
+def _location(uri: str) -> tuple[str, str, str]:
+    """Scheme, authority and decoded path of a file URI."""
+    parts = urlsplit(uri)
+    return parts.scheme, parts.netloc, re.sub("/+", "/", unquote(parts.path)).rstrip("/")
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as Hadoop resolves it: with scheme and authority, absolute and encoded."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toUri().toString()
 
 
 def reads_from(df: DataFrame, path: str) -> bool:
     """True when any file scanned by ``df`` lies under ``path``."""
-    target = _norm(path) + "/"
-    return any(_norm(f).startswith(target) or _norm(f) == target[:-1] for f in df.inputFiles())
+    *store, folder = _location(qualified_uri(df.sparkSession, path))
+    files = map(_location, df.inputFiles())
+    return any([scheme, authority] == store and f"{file}/".startswith(f"{folder}/") for scheme, authority, file in files)
 
 
 def _exists(spark: SparkSession, path: str, fmt: str) -> bool:

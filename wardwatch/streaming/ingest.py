@@ -48,6 +48,8 @@ _GROUP = ["calculation_hour", "district_name"]
 LANDING_COLUMN = "landed_at"
 # Landed files taken per micro-batch; a file holds one landing whole.
 FILES_PER_BATCH = 128
+# By default the source skips files a week older than the newest; none is too old here.
+MAX_FILE_AGE = "36500d"
 
 
 def read_landed_stream(spark: SparkSession, landing_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -62,6 +64,7 @@ def read_landed_stream(spark: SparkSession, landing_root: str, files_per_batch:
         spark.readStream.schema(LANDED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing_root)
         .withColumn(LANDING_COLUMN, F.coalesce(F.col(LANDING_COLUMN), file_time))
     )
