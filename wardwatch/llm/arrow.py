@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Hand rows to Python in batches of at most 8 MB, or one longer row.
+    """Hand rows to Python in batches of at most 4 MB, or one longer row.
 
     Spark counts rows only by default, and ten thousand long texts don't fit
     into a worker's memory.

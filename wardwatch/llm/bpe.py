@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import struct
 import unicodedata
 from functools import lru_cache
 
@@ -26,7 +27,10 @@ from wardwatch.llm.lexicon import Lexicon, compile_lexicon
 
 LEXICON_WORDS = 50_000
 LONGEST_LEXICON_WORD = 48
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 300_000
+#: Symbols from which a piece is merged with a heap.
+LONG_PIECE = 64
+NO_RANK = 1 << 30
 SPACE = r"\x09-\x0D\x20\x85\xA0  -     　"
 CHUNK = regex.compile(f"[^{SPACE}]+")
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
@@ -59,13 +63,25 @@ class Encoder:
         self._known: dict[str, tuple[bytes, str]] = {}
 
     def merge(self, piece: str) -> list[int]:
-        """Ids of one piece by the merge rules: always the pair of lowest rank, leftmost first.
-
-        Open pairs wait in a heap and the symbols form a linked list, so a very
-        long piece takes little more than linear time.
-        """
+        """Ids of one piece by the merge rules: always the pair of lowest rank, leftmost first."""
         symbols = [self._letters[b] for b in piece.encode()]
         symbols[-1] += self._end
+        if len(symbols) > LONG_PIECE:
+            return self._merge_long(symbols)
+        rank = self._ranks.get
+        ranks = [rank(pair, NO_RANK) for pair in zip(symbols, symbols[1:])]
+        while ranks and (lowest := min(ranks)) < NO_RANK:
+            i = ranks.index(lowest)
+            symbols[i : i + 2] = [merged := symbols[i] + symbols[i + 1]]
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank((merged, symbols[i + 1]), NO_RANK)
+            if i:
+                ranks[i - 1] = rank((symbols[i - 1], merged), NO_RANK)
+        return [self.ids[s] for s in symbols]
+
+    def _merge_long(self, symbols: list[str]) -> list[int]:
+        """The same for a long piece, in little more than linear time: open pairs wait in a heap, symbols form a linked list."""
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         ranks = self._ranks
@@ -94,13 +110,15 @@ class Encoder:
         return "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
 
     def merge_chunk(self, normal: str) -> list[int]:
+        if normal.isalpha():
+            return self.merge(normal)
         return [i for piece in PIECE.findall(normal) for i in self.merge(piece)]
 
     def _encode_chunk(self, chunk: str) -> tuple[bytes, str]:
         normal = self.normalise(chunk)
         found = self._lexicon.get(normal.encode()) if self._lexicon else None
         ids = self.merge_chunk(normal) if found is None else found
-        out = b"".join(i.to_bytes(4, "little") for i in ids), self.decode(ids)
+        out = struct.pack(f"<{len(ids)}I", *ids), self.decode(ids)
         if len(self._known) >= REMEMBERED_WORDS:
             self._known.clear()
         if len(chunk) <= LONGEST_LEXICON_WORD:

@@ -246,7 +246,7 @@ def score(docs: DataFrame, trained: Column, key: str = "doc_id", text: str = "te
     n_parts = total // part_tokens + 1
     dealt = docs.mapInArrow(_deal_pairs(n_parts, np.array(list(split), np.uint64)), "part int, packed binary")
     counted = dealt.repartition(n_parts, "part").sortWithinPartitions("part").mapInArrow(_count_parts(split), FOUND)
-    counted.write.partitionBy("kind").parquet(f"{folder}/pairs")
+    counted.write.parquet(f"{folder}/pairs")
     found = spark.read.schema(FOUND).parquet(f"{folder}/pairs")
 
     ranks = range(1, MOST_DISCOUNTED + 1)
