@@ -65,3 +65,18 @@ def late_arrivals_by_feed(raw: DataFrame) -> DataFrame:
             F.max(delay_hours).alias("max_delay_hours"),
         )
     )
+
+
+def feed_overlap(raw: DataFrame) -> DataFrame:
+    """Reports that two feeds both published, per pair of feeds and landing week.
+
+    A report counts in the week in which the second of the two first landed it.
+    Rows are first reduced to one per report and feed, so repeats cost nothing.
+    """
+    first = raw.where(F.col("id").isNotNull()).groupBy("id", "feed_folder").agg(F.min("landed_at").alias("landed"))
+    a, b = first.alias("a"), first.alias("b")
+    pairs = a.join(b, (F.col("a.id") == F.col("b.id")) & (F.col("a.feed_folder") < F.col("b.feed_folder")))
+    week = F.date_format(F.date_trunc("week", F.greatest("a.landed", "b.landed")), "yyyy-MM-dd")
+    return pairs.groupBy(
+        F.col("a.feed_folder").alias("feed_a"), F.col("b.feed_folder").alias("feed_b"), week.alias("landing_week")
+    ).agg(F.count("*").alias("shared_reports"))

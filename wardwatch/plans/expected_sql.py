@@ -455,3 +455,11 @@ SELECT district_name, CAST(count(*) AS BIGINT) AS hotspots,
   CAST(count(*) FILTER (WHERE placement = 'centroid') AS BIGINT) AS centroid,
   CAST(count(*) FILTER (WHERE placement = 'default') AS BIGINT) AS fallback_default
 FROM placed GROUP BY district_name"""
+
+FEED_OVERLAP_SQL = """
+WITH landed AS (SELECT id, feed_folder, min(landed_at) AS landed FROM incident_reports WHERE id IS NOT NULL GROUP BY ALL)
+SELECT a.feed_folder AS feed_a, b.feed_folder AS feed_b,
+       strftime(date_trunc('week', greatest(a.landed, b.landed)), '%Y-%m-%d') AS landing_week, count(*) AS shared_reports
+FROM landed a JOIN landed b ON a.id = b.id AND a.feed_folder < b.feed_folder
+GROUP BY ALL
+"""

@@ -506,3 +506,8 @@ def district_daily_trend(spark, folder):
 def placement_coverage(spark, folder):
     """How each district's hotspots are placed on the map: own, centroid or default."""
     return geo.placement_coverage(_stored_hotspots(spark, folder), load(spark, folder, "district_centroids"))
+
+
+def feed_overlap(spark, folder):
+    """Duplicate coverage: reports that several feeds published."""
+    return audit.feed_overlap(_reports(spark, folder))
