@@ -54,13 +54,15 @@ def best_branches(messages: DataFrame, folder: str, top: int = 1) -> DataFrame:
     levels = [spark.read.parquet(f"{folder}/up-0")]
     most = levels[0].count()
     while 1 << (len(levels) - 1) <= most and not levels[-1].where("up IS NOT NULL").isEmpty():
-        here, above = levels[-1].alias("here"), levels[-1].alias("above")
+        # Messages that have reached their root need no further look.
+        here, above = levels[-1].where("up IS NOT NULL").alias("here"), levels[-1].alias("above")
         step = here.join(above, F.col("here.tree").eqNullSafe(F.col("above.tree")) & (F.col("here.up") == F.col("above.node")), "left")
-        step.select(
+        further = step.select(
             "here.tree", "here.node", "above.up",
             (F.col("here.steps") + F.coalesce("above.steps", F.lit(0))).alias("steps"),
             (F.col("here.total") + F.coalesce("above.total", F.lit(0.0))).alias("total"),
-        ).write.parquet(f"{folder}/up-{len(levels)}")
+        )
+        further.unionAll(levels[-1].where("up IS NULL")).write.parquet(f"{folder}/up-{len(levels)}")
         levels.append(spark.read.parquet(f"{folder}/up-{len(levels)}"))
 
     answered = levels[0].where("up IS NOT NULL").select(F.col("tree").alias("t"), F.col("up").alias("u")).distinct()
