@@ -50,3 +50,10 @@ def test_odd_rows_and_empty_tables(spark):
     docs = documents(spark)
     assert passages.drop_repeats(docs).count() == docs.count()
     assert passages.drop_repeats(docs.limit(0)).count() == 0
+
+
+def test_anchors_spread_over_parts():
+    data = np.random.default_rng(7).integers(97, 123, 200_000).astype(np.uint8)
+    anchors = np.unique(passages.anchored_stretches(data, np.array([0, len(data)]))[0])
+    sizes = np.bincount((anchors >> np.uint64(60)).astype(int), minlength=16)
+    assert sizes.min() > len(anchors) / 32 and sizes.max() < len(anchors) / 8

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.llm.arrow import limit_batches
-from wardwatch.llm.hashing import prefix_sums, span_hashes, text_blocks
+from wardwatch.llm.hashing import prefix_sums, scramble, span_hashes, text_blocks
 from wardwatch.llm.katz import pack, unpack
 from wardwatch.llm.runindex import RunIndex
 from wardwatch.session import scratch_root
@@ -60,7 +60,8 @@ def anchored_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
         return empty.view(np.uint64), empty, empty, empty
     new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])))
     last = np.append(new[1:], len(start)) - 1
-    return hashes[anchor[new]], start[new], start[last] + LENGTH, row[new]
+    # Anchors have small hashes; scrambled again, they spread evenly over parts and filter bits.
+    return scramble(hashes[anchor[new]]), start[new], start[last] + LENGTH, row[new]
 
 
 def _parted(hashes: np.ndarray, part_bits: int) -> Iterator[tuple[int, np.ndarray]]:
