@@ -203,11 +203,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents, with only the first of each group of near-duplicates left.
 
-    The places of the kept documents are stored first. Spark then knows their
-    size before it plans the join, and sends a small list to the texts instead
-    of shuffling the texts.
+    Each task looks its texts up among its share of the kept places, so texts
+    are dealt out once, at any size, but neither sorted nor held.
     """
-    folder = scratch_root(docs.sparkSession, "simhash")
-    rows, groups = _store_groups(docs, folder, "doc_id", "text", docs.columns, shingle_words, max_bits)
-    groups.select("first.place").distinct().write.parquet(f"{folder}/kept")
-    return rows.join(docs.sparkSession.read.parquet(f"{folder}/kept"), "place", "left_semi").select("row.*")
+    rows, groups = _store_groups(docs, scratch_root(docs.sparkSession, "simhash"), "doc_id", "text", docs.columns, shingle_words, max_bits)
+    kept = groups.select("first.place").distinct()
+    return rows.join(kept.hint("shuffle_hash"), "place", "left_semi").select("row.*")
