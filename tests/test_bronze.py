@@ -64,3 +64,11 @@ def test_json_lines_feeds_read_the_same_rows(spark, scratch):
     _write(scratch, "bad/feed_a", bronze.DATA_FILE, '{"id": "1"}\n{"id": "2", "title": \n')
     with pytest.raises((Py4JJavaError, PySparkException, Exception)):
         bronze.read_bronze(spark, f"{scratch}/bad", json_lines=True).collect()
+
+
+def test_data_files_written_as_folders_keep_the_feed_name(spark, scratch):
+    # Made-up report objects for the test; each line is a JSON array.
+    lines = spark.createDataFrame([('[{"id": "1"}, {"id": "2"}]',), ('[{"id": "3"}]',)], "value string")
+    lines.write.text(f"{scratch}/feed a+b/{bronze.DATA_FILE}")
+    rows = bronze.read_bronze(spark, scratch, json_lines=True).collect()
+    assert sorted((r.id, r.feed_folder) for r in rows) == [("1", "feed a+b"), ("2", "feed a+b"), ("3", "feed a+b")]

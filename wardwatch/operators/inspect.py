@@ -33,20 +33,46 @@ def incident_details(silver: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def star_events(gold: dict[str, DataFrame]) -> DataFrame:
-    """Gold fact joined to time, location and incident; unmatched rows drop out."""
+def _star(gold: dict[str, DataFrame]) -> DataFrame:
     times = gold["dim_time"].select("time_key", "hour", "day", "month", "year")
-    locations = gold["dim_location"].select(F.col("location_key"), "district_name")
+    locations = gold["dim_location"].select("location_key", "city_name", "district_name")
     incidents = gold["dim_incident"].select("incident_key", "category_name")
+    return gold["fact_security_events"].join(times, "time_key").join(locations, "location_key").join(incidents, "incident_key")
+
+
+def star_events(gold: dict[str, DataFrame]) -> DataFrame:
+    """Gold fact joined to time, location and incident; unmatched rows drop out."""
+    return _star(gold).select(
+        "event_id", "hour", "day", "month", "year", "district_name", "category_name", "security_score_contribution"
+    )
+
+
+PLACE_LEVELS = {"all": [], "city": ["city_name"], "district": ["city_name", "district_name"]}
+TIME_LEVELS = {"all": [], "year": ["year"], "month": ["year", "month"], "day": ["year", "month", "day"]}
+
+
+def star_rollup(gold: dict[str, DataFrame]) -> DataFrame:
+    """Events and total score at every pair of place and time levels, per category and over all categories.
+
+    Columns finer than a row's level are NULL, and so is the category over all
+    of them. Events are first added up per district, day and category, so the
+    coarser levels are made from those sums rather than from every event.
+    """
+    keys = [*PLACE_LEVELS["district"], *TIME_LEVELS["day"], "category_name"]
+    finest = _star(gold).groupBy(*keys).agg(
+        F.count("*").alias("n"), F.sum(F.col("security_score_contribution").cast("double")).alias("score")
+    )
+    levels = [[*place, *time, *category] for place in PLACE_LEVELS.values() for time in TIME_LEVELS.values() for category in ([], ["category_name"])]
+
+    def level(names: dict[str, list[str]]) -> Column:
+        """The finest level whose last column is grouped by."""
+        (coarsest, _), *finer = names.items()
+        return F.coalesce(*(F.when(F.grouping(columns[-1]) == 0, F.lit(name)) for name, columns in reversed(finer)), F.lit(coarsest))
+
     return (
-        gold["fact_security_events"]
-        .join(times, "time_key")
-        .join(locations, "location_key")
-        .join(incidents, "incident_key")
-        .select(
-            "event_id", "hour", "day", "month", "year", "district_name", "category_name",
-            "security_score_contribution",
-        )
+        finest.groupingSets([[F.col(c) for c in columns] for columns in levels], *keys)
+        .agg(level(PLACE_LEVELS).alias("place_level"), level(TIME_LEVELS).alias("time_level"), F.sum("n").alias("events"), F.sum("score").alias("total_score"))
+        .select("place_level", "time_level", *keys, "events", "total_score")
     )
 
 

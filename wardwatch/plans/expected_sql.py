@@ -257,6 +257,16 @@ JOIN dim_location l ON f.location_key = l.location_key JOIN dim_incident i ON f.
 
 STAR_EVENTS_SQL = chain() + STAR_EVENTS_BODY
 
+STAR_ROLLUP_SQL = chain() + """SELECT
+  CASE WHEN grouping(l.district_name) = 0 THEN 'district' WHEN grouping(l.city_name) = 0 THEN 'city' ELSE 'all' END AS place_level,
+  CASE WHEN grouping(t.day) = 0 THEN 'day' WHEN grouping(t.month) = 0 THEN 'month' WHEN grouping(t.year) = 0 THEN 'year' ELSE 'all' END AS time_level,
+  l.city_name, l.district_name, t.year, t.month, t.day, i.category_name,
+  count(*) AS events, CAST(sum(f.security_score_contribution) AS DOUBLE) AS total_score
+FROM fact_security_events f JOIN dim_time t ON f.time_key = t.time_key
+JOIN dim_location l ON f.location_key = l.location_key JOIN dim_incident i ON f.incident_key = i.incident_key
+GROUP BY GROUPING SETS ((), (l.city_name), (l.city_name, l.district_name)),
+  GROUPING SETS ((), (t.year), (t.year, t.month), (t.year, t.month, t.day)), GROUPING SETS ((), (i.category_name))"""
+
 TOP_SCORED_EVENTS_SQL = chain() + f"""SELECT CAST(row_number() OVER (ORDER BY security_score_contribution DESC NULLS LAST,
   event_id ASC NULLS LAST) AS INTEGER) AS rank, * FROM ({STAR_EVENTS_BODY}) ORDER BY rank LIMIT 20"""
 

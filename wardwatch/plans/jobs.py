@@ -206,6 +206,11 @@ def star_events(spark, folder):
     return inspect.star_events(_gold(spark, folder))
 
 
+def star_rollup(spark, folder):
+    """The gold star rolled up from districts and days to all cities and years."""
+    return inspect.star_rollup(_gold(spark, folder))
+
+
 def top_scored_events(spark, folder, n: int = inspect.TOP_SCORED_N):
     return inspect.top_scored_events(inspect.star_events(_gold(spark, folder)), n)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,12 +31,14 @@ BRONZE_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name
 # about the feed and are not read.
 DATA_FILE = "data-clean.json"
 
-_FOLDER_OF_FILE = r"([^/]+)/[^/]+$"
 
+def feed_folder_of(path_col, data_file: str = DATA_FILE) -> F.Column:
+    """Name of the folder that holds a feed's data file, decoded from the file's URI (where a plus stands for itself).
 
-def feed_folder_of(path_col) -> F.Column:
-    """Name of the folder holding a file, decoded from the file's URI (where a plus stands for itself)."""
-    return F.url_decode(F.replace(F.regexp_extract(path_col, _FOLDER_OF_FILE, 1), F.lit("+"), F.lit("%2B")))
+    The data file may itself be a folder of part files, as Spark writes it.
+    """
+    pattern = rf"([^/]+)/{re.escape(quote(data_file))}(?:/[^/]+)?$"
+    return F.url_decode(F.replace(F.regexp_extract(path_col, pattern, 1), F.lit("+"), F.lit("%2B")))
 
 
 def bronze_paths(root: str, data_file: str = DATA_FILE) -> str:
@@ -46,7 +51,7 @@ def read_bronze(spark: SparkSession, root: str, data_file: str = DATA_FILE, json
     The schema is fixed, so nothing is inferred and numbers arrive as their
     text. A truncated or malformed file fails the read instead of turning into
     an all-NULL row. A file holding one JSON array is read whole by one task;
-    feeds that land JSON Lines (``json_lines=True``, one object per line) are
+    feeds that land JSON Lines (``json_lines=True``, an object or array per line) are
     split across tasks like any text file. Either way, convert bronze to a
     columnar table early (``bronze_to_columnar``) so later stages split freely.
     """
@@ -54,7 +59,7 @@ def read_bronze(spark: SparkSession, root: str, data_file: str = DATA_FILE, json
     if not json_lines:
         reader = reader.option("multiLine", True)
     return reader.json(bronze_paths(root, data_file)).withColumn(
-        "feed_folder", feed_folder_of(F.col("_metadata.file_path"))
+        "feed_folder", feed_folder_of(F.col("_metadata.file_path"), data_file)
     )
 
 
