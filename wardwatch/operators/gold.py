@@ -124,3 +124,26 @@ def gold_tables(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "gold_flat_hotspots": hotspots,
         "gold_hourly_security_index": hourly_security_index(hotspots),
     }
+
+
+def index_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of the hourly index that were added, removed or changed between two versions.
+
+    Rows are matched by hour and district, NULL matching NULL. Applying the
+    changes to the old version gives the new one.
+    """
+
+    def version(index: DataFrame, name: str) -> DataFrame:
+        figures = F.struct(F.col("total_incidents").alias("incidents"), F.col("security_score").alias("score"))
+        return index.select("calculation_hour", "district_name", *(figures.alias(n) if n == name else F.lit(None).alias(n) for n in ("old", "new")))
+
+    # A union and a sum match NULL keys, which a join on equal keys would not.
+    both = version(old, "old").unionByName(version(new, "new")).groupBy("calculation_hour", "district_name").agg(
+        F.max("old").alias("old"), F.max("new").alias("new")
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "calculation_hour", "district_name", change.alias("change"),
+        F.col("old.incidents").alias("old_incidents"), F.col("new.incidents").alias("new_incidents"),
+        F.col("old.score").alias("old_score"), F.col("new.score").alias("new_score"),
+    )

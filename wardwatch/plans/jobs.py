@@ -473,6 +473,17 @@ def silver_merge_batch(spark, folder):
     )
 
 
+def publish_gold(spark, folder):
+    """What changes in the hourly index when gold is published again after the later batch."""
+    root = scratch_root(spark, "publish_gold")
+    weights = _weights(spark, folder)
+    layers.build_silver(spark, _landed_before(spark, folder, True), weights, f"{root}/previous")
+    first = layers.publish_gold(spark, f"{root}/previous", f"{root}/gold")
+    layers.merge_silver_batch(spark, _landed_before(spark, folder, False), weights, f"{root}/previous", f"{root}/merged")
+    second = layers.publish_gold(spark, f"{root}/merged", f"{root}/gold")
+    return gold.index_changes(*(tables.read_table(spark, f"{version}/gold_hourly_security_index") for version in (first, second)))
+
+
 def refresh_layers(spark, folder):
     root = scratch_root(spark, "refresh_layers")
     return layers.refresh_layers(spark, _reports(spark, folder), _weights(spark, folder), root)

@@ -197,6 +197,29 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> DataFra
     return read_table(spark, f"{gold_root}/gold_hourly_security_index")
 
 
+GOLD_VERSIONS = T.StructType([T.StructField("published_at", T.StringType(), False), T.StructField("gold_root", T.StringType(), False)])
+
+
+def current_gold(spark: SparkSession, root: str) -> str | None:
+    """Folder of the gold version that readers should use; None before the first one."""
+    versions = read_table_if_exists(spark, f"{root}/_versions", "json", GOLD_VERSIONS)
+    newest = versions and versions.orderBy(F.desc("published_at")).first()
+    return newest["gold_root"] if newest else None
+
+
+def publish_gold(spark: SparkSession, silver_root: str, root: str) -> str:
+    """Rebuild gold in a folder of its own and make it the current version; returns that folder.
+
+    The version is recorded once all its tables are stored. Until then, and if
+    the rebuild fails, readers keep the previous version, which is never written to again.
+    """
+    gold_root = f"{root}/version-{uuid.uuid4().hex[:12]}"
+    build_gold(spark, silver_root, gold_root)
+    record = spark.createDataFrame([(datetime.now(timezone.utc).isoformat(timespec="microseconds"), gold_root)], GOLD_VERSIONS)
+    record.coalesce(1).write.mode("append").json(f"{root}/_versions")
+    return gold_root
+
+
 def merge_silver_batch(
     spark: SparkSession,
     raw_batch: DataFrame,
