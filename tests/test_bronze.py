@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from wardwatch.sources import bronze, tables
@@ -40,7 +39,7 @@ def test_reads_every_feed_as_text_and_skips_reports(spark, scratch):
 
 def test_malformed_file_fails_instead_of_a_null_row(spark, scratch):
     _write(scratch, "feed_a", bronze.DATA_FILE, '[{"id": "1", "title": "cut off')
-    with pytest.raises((Py4JJavaError, PySparkException, Exception)):
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD_IN_PARSING|FAILED_READ_FILE"):
         bronze.read_bronze(spark, scratch).collect()
 
 
@@ -62,7 +61,7 @@ def test_json_lines_feeds_read_the_same_rows(spark, scratch):
     lines = bronze.read_bronze(spark, f"{scratch}/lines", json_lines=True)
     assert sorted(map(tuple, arrays.collect()), key=str) == sorted(map(tuple, lines.collect()), key=str)
     _write(scratch, "bad/feed_a", bronze.DATA_FILE, '{"id": "1"}\n{"id": "2", "title": \n')
-    with pytest.raises((Py4JJavaError, PySparkException, Exception)):
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD_IN_PARSING|FAILED_READ_FILE"):
         bronze.read_bronze(spark, f"{scratch}/bad", json_lines=True).collect()
 
 

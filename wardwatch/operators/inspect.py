@@ -139,29 +139,28 @@ GOLD_FOREIGN_KEYS = [
 def referential_integrity(tables: dict[str, DataFrame], foreign_keys=None) -> DataFrame:
     """NULL and orphan counts per foreign key.
 
-    Orphans are fact rows whose key has no dimension row: an anti join against
-    the distinct dimension keys.
+    Orphans are fact rows whose key has no dimension row. Facts are counted per
+    distinct key in one scan, and only those counts meet the dimension, so a
+    key that many facts share travels once per task.
     """
     foreign_keys = foreign_keys or SILVER_FOREIGN_KEYS + GOLD_FOREIGN_KEYS
     rows = []
     for fact_name, key, dim_name, dim_key in foreign_keys:
-        fact = tables[fact_name].select(F.col(key).alias("_k"))
-        dim_keys = tables[dim_name].select(F.col(dim_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        nulls = fact.agg(F.count_if(F.col("_k").isNull()).alias("null_keys"))
-        orphans = (
-            fact.where(F.col("_k").isNotNull()).join(dim_keys, "_k", "left_anti").agg(F.count(F.lit(1)).alias("orphan_keys"))
-        )
-        row = (
-            nulls.withColumn("orphan_keys", F.lit(None).cast("bigint"))
-            .unionByName(orphans.withColumn("null_keys", F.lit(None).cast("bigint")))
-            .agg(F.max("null_keys").alias("null_keys"), F.max("orphan_keys").alias("orphan_keys"))
+        facts = tables[fact_name].groupBy(F.col(key).alias("_k")).agg(F.count("*").alias("n"))
+        known = tables[dim_name].select(F.col(dim_key).alias("_k")).distinct().withColumn("known", F.lit(True))
+        is_null = F.col("_k").isNull()
+        rows.append(
+            facts.join(known, "_k", "left")
+            .agg(
+                F.coalesce(F.sum(F.when(is_null, F.col("n"))), F.lit(0)).alias("null_keys"),
+                F.coalesce(F.sum(F.when(~is_null & F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("orphan_keys"),
+            )
             .select(
                 F.lit(fact_name).alias("fact_table"),
                 F.lit(key).alias("key_column"),
                 F.lit(dim_name).alias("dimension"),
-                F.col("null_keys").cast("bigint").alias("null_keys"),
-                F.col("orphan_keys").cast("bigint").alias("orphan_keys"),
+                "null_keys",
+                "orphan_keys",
             )
         )
-        rows.append(row)
     return reduce(DataFrame.unionByName, rows)
