@@ -70,8 +70,10 @@ def tree_links(points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]
     The points form a BK-tree: each node's children are keyed by their distance
     to it. All points search the tree together; from a node at distance d a
     search follows only the edges from d - radius to d + radius. Small subtrees
-    are compared directly.
+    are compared directly. Signed points are read as unsigned, since bits are
+    counted in the absolute value of a signed number.
     """
+    points = points.view(np.uint64)
     group = np.arange(len(points))
 
     def unite(places: np.ndarray) -> None:
