@@ -11,6 +11,9 @@ carriage return. A null text has no words. Only Spark SQL functions run here.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,12 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+MAX_SYMBOL_PERCENT = 10
+#: Characters per word on average. Compounds make German words long.
+WORD_LENGTHS = (3, 12)
+#: Scripts written without spaces, where a word is a whole clause.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+RULES = ("too_short", "too_repetitive", "too_symbolic", "repeats_lines", "odd_words")
 MAX_HOST_FAILURE = 0.5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -30,7 +39,10 @@ def _trimmed(text: Column) -> Column:
 
 
 def measure(texts: DataFrame, text: str) -> DataFrame:
-    """Replace the column ``text`` by the five measures of it.
+    """Replace the column ``text`` by the five measures of it, ``n_lines`` and ``unspaced``.
+
+    Lines without words don't count. ``unspaced`` is true for long words that
+    mostly consist of characters of scripts written without spaces.
 
     ``n_repeat_words`` counts the words covered by a five-word window that
     occurs at least twice in the text. Windows are compared by 64-bit hash; only
@@ -58,10 +70,14 @@ def measure(texts: DataFrame, text: str) -> DataFrame:
     hashed = split.select(
         *(c for c in split.columns if c not in ("_lines", "_words")),
         F.size("_words").cast("long").alias("n_words"),
+        F.array_join("_words", "").alias("_joined"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size(words) >= WINDOW, F.transform(F.slice(words, F.lit(1), F.size(words) - (WINDOW - 1)), window_hash)).alias("_hashes"),
     )
+    long_words = F.col("word_chars") > WORD_LENGTHS[1] * F.col("n_words")
+    hashed = hashed.withColumn("unspaced", F.when(long_words, 2 * F.regexp_count("_joined", F.lit(UNSPACED)) > F.col("word_chars")).otherwise(False)).drop("_joined")
     repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
     return (
         hashed.withColumn("_ordered", F.when(repeats, F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
@@ -88,9 +104,8 @@ def host_rates(measured: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(
             F.count("*").alias("n_docs"),
-            F.count_if("too_short").alias("n_too_short"),
-            F.count_if("too_repetitive").alias("n_too_repetitive"),
-            F.count_if("base_failed").alias("n_failed"),
+            *(F.count_if(rule).alias(f"n_{rule}") for rule in RULES),
+            F.count_if("failed").alias("n_failed"),
         )
     )
     overall = hosts.agg(
@@ -107,9 +122,12 @@ def judge(docs: DataFrame, carry: list[str], text: str = "text", host: str = "so
     """One row per document: the struct ``row`` of the ``carry`` columns, the measures and the verdicts.
 
     ``base_failed`` is true for fewer than ten words or when over a fifth of the
-    words lie in repeated windows. ``kept`` is false for those documents and for
-    every document of a host whose shrunk failure rate exceeds
-    ``max_host_failure``. A document without a host is judged by its text alone.
+    words lie in repeated windows. A document fails if that is so, if it has more
+    than one symbol per ten words, if over a third of its lines repeat earlier
+    ones, or if its words are very short or long on average. ``kept`` is false
+    for documents that fail and for every document of a host whose shrunk failure
+    rate exceeds ``max_host_failure``. A document without a host is judged by its
+    text alone.
     Repeated rows are judged one by one; an empty table gives an empty result.
 
     The measures are stored once in the shared scratch folder, since the host
@@ -117,16 +135,23 @@ def judge(docs: DataFrame, carry: list[str], text: str = "text", host: str = "so
     """
     spark = docs.sparkSession
     folder = scratch_root(spark, "quality")
-    n_words, n_repeat = F.col("n_words"), F.col("n_repeat_words")
+    n_words, n_repeat, word_chars = F.col("n_words"), F.col("n_repeat_words"), F.col("word_chars")
+    shortest, longest = WORD_LENGTHS
     measured = measure(docs.select(F.struct(*carry).alias("row"), F.col(host).alias("host"), F.col(text).alias("body")), "body")
     measured = measured.withColumn("too_short", n_words < MIN_WORDS).withColumn("too_repetitive", 100 * n_repeat > MAX_REPEAT_PERCENT * n_words)
-    measured.withColumn("base_failed", F.col("too_short") | F.col("too_repetitive")).write.parquet(f"{folder}/measured")
+    measured = (
+        measured.withColumn("too_symbolic", 100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * n_words)
+        .withColumn("repeats_lines", 3 * F.col("n_dup_lines") > F.col("n_lines"))
+        .withColumn("odd_words", (word_chars < shortest * n_words) | ((word_chars > longest * n_words) & ~F.col("unspaced")))
+        .withColumn("base_failed", F.col("too_short") | F.col("too_repetitive"))
+    )
+    measured.withColumn("failed", reduce(or_, map(F.col, RULES))).write.parquet(f"{folder}/measured")
     stored = spark.read.parquet(f"{folder}/measured")
     host_rates(stored).write.parquet(f"{folder}/hosts")
     hosts = spark.read.parquet(f"{folder}/hosts").select("host", "host_failure_rate")
     host_failed = F.coalesce(F.col("host_failure_rate") > max_host_failure, F.lit(False))
     return stored.join(hosts, "host", "left").select(
-        "row", *MEASURES, "base_failed", (~F.col("base_failed") & ~host_failed).alias("kept"), "host_failure_rate"
+        "row", *MEASURES, "base_failed", (~F.col("failed") & ~host_failed).alias("kept"), "host_failure_rate"
     )
 
 
