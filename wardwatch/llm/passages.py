@@ -12,11 +12,17 @@ repeated anchors to the partition of the anchor, with a hash of what surrounds
 them; the bytes themselves go along only where surroundings differ. There a
 run-length index over the distinct surroundings streams out all long matches,
 and the earliest place of each string is kept.
+
+An anchor with very many surroundings, such as a common short line, would fill
+one partition. Its strings are compared by the hash of all their 100 bytes
+instead and go to the partition of that hash, only the earliest of each block of
+texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +41,10 @@ ANCHOR = 32
 FILTER_BITS = 26
 PART_BYTES = 16 << 20
 INDEX_BYTES = 1 << 19
+#: An anchor with more surroundings than this, about four indexes full, has its strings dealt out one by one.
+MOST_SURROUNDINGS = 4 * INDEX_BYTES // (2 * LENGTH - ANCHOR)
+#: Arrays in a packed block of single strings; a block of surroundings has more.
+STRING_ARRAYS = 6
 SPAN = "key bigint, digest bigint, start bigint, end bigint"
 
 
@@ -105,8 +115,11 @@ def _deal_anchors(part_bits: int):
     return deal
 
 
-def _repeated_anchors(part_bits: int):
-    """Both filters' bits for one part's range of hashes: anchors that occur twice, and in different surroundings."""
+def _repeated_anchors(part_bits: int, most: int):
+    """Both filters' bits for one part's range of hashes: anchors that occur twice, and in different surroundings.
+
+    Anchors with over ``most`` surroundings are listed too.
+    """
 
     def filter_bits(part: int, hashes: np.ndarray) -> bytes:
         bits = np.zeros(1 << (FILTER_BITS - part_bits), bool)
@@ -119,8 +132,12 @@ def _repeated_anchors(part_bits: int):
             _, one = np.unique(content, return_index=True)
             anchors, at = np.unique(hashes, return_inverse=True)
             twice = filter_bits(part, anchors[np.bincount(at, n) > 1])
-            varied = filter_bits(part, anchors[np.bincount(at[one]) > 1])
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([twice], pa.binary()), pa.array([varied], pa.binary())], names=["part", "twice", "varied"])
+            surroundings = np.bincount(at[one])
+            varied = filter_bits(part, anchors[surroundings > 1])
+            common = anchors[surroundings > most].tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), *(pa.array([x], pa.binary()) for x in (twice, varied, common))], names=["part", "twice", "varied", "common"]
+            )
 
     return find
 
@@ -130,11 +147,67 @@ def _is_set(bits: bytes, hashes: np.ndarray) -> np.ndarray:
     return (np.frombuffer(bits, np.uint8)[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _places(key: np.ndarray, digest: np.ndarray, text: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Numbers in the order of the corpus: by text (its key, then its digest), then by start."""
+    by_text = np.lexsort((digest, key))
+    changed = np.append(0, (np.diff(key[by_text]) != 0) | (np.diff(digest[by_text]) != 0))
+    number = np.empty(len(key), np.int64)
+    number[by_text] = np.cumsum(changed)
+    return (number[text] << 32) + start
+
+
+def _starts_earlier(strings: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Whether each string, given by its hash, also stands at an earlier place."""
+    names, which = np.unique(strings, return_inverse=True)
+    earliest = np.full(len(names), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, which, place)
+    return place > earliest[which]
+
+
+def _deal_strings(part_bits: int, sums: np.ndarray, offsets: np.ndarray, key: np.ndarray, digest: np.ndarray, start: np.ndarray, end: np.ndarray, row: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The strings in some stretches of a text block: the earliest of equal ones by the part of its hash, the others as spans."""
+    n = end - start - LENGTH + 1
+    at = np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    text = np.repeat(row, n)
+    strings, begin = span_hashes(sums, at, at + LENGTH), at - offsets[text]
+    repeated = _starts_earlier(strings, _places(key, digest, text, begin))
+
+    def packed(part: int, strings: np.ndarray, text: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+        rows, row_at = np.unique(text, return_inverse=True)
+        return _packed(part, strings, row_at.astype(np.uint32), begin.astype(np.uint64), stop.astype(np.uint64), key[rows].view(np.uint64), digest[rows].view(np.uint64))
+
+    later = np.flatnonzero(repeated)
+    if len(later):
+        first = np.flatnonzero(np.append(True, np.diff(at[later]) != 1) | np.append(True, np.diff(text[later]) != 0))
+        last = np.append(first[1:], len(later)) - 1
+        part = int(strings[later[0]] >> np.uint64(64 - part_bits)) if part_bits else 0
+        yield packed(part, strings[:0], text[later[first]], begin[later[first]], begin[later[last]] + LENGTH)
+    _, one = np.unique(strings[~repeated], return_index=True)
+    one = np.flatnonzero(~repeated)[one]
+    for part, chosen in _parted(strings[one], part_bits):
+        chosen = one[chosen]
+        yield packed(part, strings[chosen], text[chosen], begin[chosen], begin[chosen] + LENGTH)
+
+
+def earlier_strings(blocks: list[list[np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text, start and end of the strings dealt to one part that start earlier elsewhere, and of the spans found before."""
+    blocks = [[b[0], b[1].astype(np.int64), *(a.view(np.int64) for a in b[2:])] for b in blocks]
+    for _, text, start, end, key, digest in (b for b in blocks if not len(b[0])):
+        yield key[text], digest[text], start, end
+    blocks = [b for b in blocks if len(b[0])]
+    if blocks:
+        first_text = np.cumsum([0, *(len(b[4]) for b in blocks)])
+        text = np.concatenate([n + b[1] for n, b in zip(first_text, blocks)])
+        strings, start, end, key, digest = (np.concatenate([b[i] for b in blocks]) for i in (0, 2, 3, 4, 5))
+        later = _starts_earlier(strings, _places(key, digest, text, start))
+        yield key[text[later]], digest[text[later]], start[later], end[later]
+
+
 def _deal_stretches(part_bits: int, filters):
     """The surroundings of repeated anchors; within a block of texts, equal ones are sent once with all their places."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice, varied = filters.value
+        twice, varied, common = filters.value
         for batch in batches:
             key = np.asarray(batch.column("key").fill_null(np.iinfo(np.int64).max))
             digest = np.asarray(batch.column("digest"))
@@ -144,7 +217,13 @@ def _deal_stretches(part_bits: int, filters):
                 if not len(here):
                     continue
                 hashes, start, end, row = hashes[here], start[here], end[here], row[here]
-                content = span_hashes(prefix_sums(data), start, end)
+                sums = prefix_sums(data)
+                split = np.isin(hashes, common)
+                if split.any():
+                    rows = slice(first, first + len(offsets) - 1)
+                    yield from _deal_strings(part_bits, sums, offsets, key[rows], digest[rows], start[split], end[split], row[split])
+                    hashes, start, end, row = hashes[~split], start[~split], end[~split], row[~split]
+                content = span_hashes(sums, start, end)
                 for part, at in _parted(hashes, part_bits):
                     _, one, which = np.unique(content[at], return_index=True, return_inverse=True)
                     one = at[one]
@@ -172,12 +251,7 @@ def earlier_spans(blocks: list[list[np.ndarray]]) -> tuple[np.ndarray, ...]:
     start = np.concatenate([b[6] for b in blocks]).astype(np.int64)
     key, digest = (np.concatenate([b[i] for b in blocks]).view(np.int64) for i in (7, 8))
 
-    # Places in the order of the corpus: by text, then by start.
-    by_text = np.lexsort((digest, key))
-    changed = np.append(0, (np.diff(key[by_text]) != 0) | (np.diff(digest[by_text]) != 0))
-    number = np.empty(len(key), np.int64)
-    number[by_text] = np.cumsum(changed)
-    place = (number[text] << 32) + start
+    place = _places(key, digest, text, start)
 
     # Equal surroundings from different batches become one; its earliest place counts.
     _, one, same = np.unique(content, return_index=True, return_inverse=True)
@@ -225,8 +299,10 @@ def earlier_spans(blocks: list[list[np.ndarray]]) -> tuple[np.ndarray, ...]:
 
 def _find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, blocks in _by_part(batches):
-        key, *rest = earlier_spans(blocks)
-        yield pa.RecordBatch.from_arrays([pa.array(key, mask=key == np.iinfo(np.int64).max), *map(pa.array, rest)], names=["key", "digest", "start", "end"])
+        strings = [b for b in blocks if len(b) == STRING_ARRAYS]
+        stretches = [b for b in blocks if len(b) != STRING_ARRAYS]
+        for key, *rest in chain(earlier_strings(strings), [earlier_spans(stretches)] if stretches else []):
+            yield pa.RecordBatch.from_arrays([pa.array(key, mask=key == np.iinfo(np.int64).max), *map(pa.array, rest)], names=["key", "digest", "start", "end"])
 
 
 KEPT = "n_bytes bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
@@ -248,7 +324,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("kept", pa.binary()), ("removed", pa.list_(span))]))
 
 
-def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
+def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", part_bytes: int = PART_BYTES, most_surroundings: int = MOST_SURROUNDINGS) -> DataFrame:
     """``key``, ``n_bytes``, ``kept`` (what is left, as bytes) and ``removed`` (stretches) of every document.
 
     Documents are ordered by key, null last. Rows with the same key and text
@@ -266,13 +342,16 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", part_
     n_parts = 1 << part_bits
 
     anchors = docs.select("text").mapInArrow(_deal_anchors(part_bits), "part int, packed binary")
-    repeated = anchors.repartition(n_parts, "part").sortWithinPartitions("part").mapInArrow(_repeated_anchors(part_bits), "part int, twice binary, varied binary")
+    repeated = anchors.repartition(n_parts, "part").sortWithinPartitions("part").mapInArrow(
+        _repeated_anchors(part_bits, most_surroundings), "part int, twice binary, varied binary, common binary"
+    )
     twice, varied = (bytearray(1 << (FILTER_BITS - 3)) for _ in range(2))
-    size = len(twice) >> part_bits
+    size, common = len(twice) >> part_bits, []
     for row in repeated.collect():
         twice[row.part * size : (row.part + 1) * size] = row.twice
         varied[row.part * size : (row.part + 1) * size] = row.varied
-    filters = spark.sparkContext.broadcast((bytes(twice), bytes(varied)))
+        common.append(bytes(row.common))
+    filters = spark.sparkContext.broadcast((bytes(twice), bytes(varied), np.frombuffer(b"".join(common), np.uint64)))
 
     stretches = docs.mapInArrow(_deal_stretches(part_bits, filters), "part int, packed binary")
     spans = stretches.repartition(n_parts, "part").sortWithinPartitions("part").mapInArrow(_find_spans, SPAN)
