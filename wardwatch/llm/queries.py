@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.llm import bpe, chat, decontaminate, katz, licenses, passages, quality, secrets, sharding, simhash
+from wardwatch.llm import bpe, chat, decontaminate, katz, licenses, passages, periodic, quality, resampling, secrets, sharding, simhash, urls
 
 N_SHARDS = 24
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -117,3 +117,32 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("key").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def described_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the longest one, and digests of all runs and of what is left without them."""
+    found = periodic.with_periodic_runs(docs.select("doc_id", "text"))
+    # Longest first, then the earliest, then the shortest period.
+    longest = F.get(F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"]).when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"]).cast("int")), 0)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "row.doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+#: Host, path and verdict of the rules applied to the crawl.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL filter lets each page in."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(_read(spark, folder, "pages"), rules, ["page_id"]).select("row.page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def documents_like_the_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the longer documents, drawn to resemble the benchmark texts."""
+    drawn = resampling.resample(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), percent=25)
+    return drawn.select(F.col("key").alias("doc_id"), "n_features", "weight", "score", "rank")
