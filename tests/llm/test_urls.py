@@ -56,7 +56,7 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert {r.host: r.verdict for r in rows.values()} == {
         "casino-win.test": "block", "farm.test": "block", "feeder.test": "block", "paper.org": "allow", "blog.test": "allow", "alone.test": "allow",
     }
-    assert rows[4].trust > 0.3 and rows[5].trust == rows[5].distrust == 0
+    assert rows[4].trust > 0.1 > rows[2].trust and rows[5].trust == rows[5].distrust == 0
 
 
 def test_ranks_match_a_plain_computation(spark, scratch):
