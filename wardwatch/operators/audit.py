@@ -41,6 +41,11 @@ def quality_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def quality_audit_by_landing(raw: DataFrame, landing: str) -> DataFrame:
+    """The audit of each landing on its own, named by its time in the column ``landing``."""
+    return raw.groupBy(landing).agg(*_audit_measures())
+
+
 def quality_audit_by_feed(raw: DataFrame) -> DataFrame:
     """The audit per feed, plus timestamps present but not readable as a time."""
     unparsed = F.count_if(

@@ -69,8 +69,8 @@ def dim_administrative_units(survivors: DataFrame) -> DataFrame:
     return cities.unionByName(districts).distinct()
 
 
-def fact_extracted_incidents(survivors: DataFrame) -> DataFrame:
-    """One fact per surviving report with its four hashed foreign keys."""
+def fact_extracted_incidents(survivors: DataFrame, *carry: str) -> DataFrame:
+    """One fact per surviving report with its four hashed foreign keys, and the columns to ``carry`` along."""
     return survivors.select(
         F.col("id").alias("incident_id"),
         name_key(F.col("source")).alias("source_id"),
@@ -84,15 +84,16 @@ def fact_extracted_incidents(survivors: DataFrame) -> DataFrame:
         "url",
         "latitude",
         "longitude",
+        *carry,
     )
 
 
-def silver_tables(survivors: DataFrame, weights: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The dimensions of all ``survivors``, and the facts of those not marked as superseded."""
+def silver_tables(survivors: DataFrame, weights: DataFrame | None = None, carry: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """The dimensions of all ``survivors``, and the facts of those not marked as superseded; ``carry`` names more columns for the facts."""
     current = survivors.where("NOT superseded") if "superseded" in survivors.columns else survivors
     return {
         "dim_sources": dim_sources(survivors),
         "dim_incident_categories": dim_incident_categories(survivors, weights),
         "dim_administrative_units": dim_administrative_units(survivors),
-        "fact_extracted_incidents": fact_extracted_incidents(current),
+        "fact_extracted_incidents": fact_extracted_incidents(current, *carry),
     }

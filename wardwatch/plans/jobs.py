@@ -163,10 +163,13 @@ def latest_incidents(spark, folder, n: int = inspect.LATEST_N):
 
 def upsert(spark, folder):
     """Facts of the later landed batch merged into facts of the earlier one."""
-    weights = _weights(spark, folder)
-    target = layers.silver_in_memory(_landed_before(spark, folder, True), weights)["fact_extracted_incidents"]
-    updates = layers.silver_in_memory(_landed_before(spark, folder, False), weights)["fact_extracted_incidents"]
-    return upsert_rows(target, updates, silver.SILVER_KEYS["fact_extracted_incidents"])
+    # Both batches are deduplicated once and stored; the key check and the merge read the stored rows.
+    root = scratch_root(spark, "upsert")
+    target, updates = tables.run_concurrently(
+        *(lambda before=before: layers.store_survivors(spark, _landed_before(spark, folder, before), f"{root}/before={before}") for before in (True, False))
+    )
+    facts = silver.fact_extracted_incidents
+    return upsert_rows(facts(target), facts(updates), silver.SILVER_KEYS["fact_extracted_incidents"])
 
 
 # --- gold -------------------------------------------------------------------------
@@ -489,6 +492,12 @@ def refresh_layers(spark, folder):
     return layers.refresh_layers(spark, _reports(spark, folder), _weights(spark, folder), root)
 
 
+def incremental_refresh(spark, folder):
+    """What each landing month changed in silver and in the published hourly index."""
+    root = scratch_root(spark, "incremental_refresh")
+    return layers.incremental_refresh(spark, _reports(spark, folder), _weights(spark, folder), root)
+
+
 # --- map, requests and classification --------------------------------------------
 
 

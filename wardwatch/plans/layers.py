@@ -1,25 +1,28 @@
 """Layer builds: bronze to silver, silver to gold, and batch-wise refresh.
 
-Silver is keyed and merged; a merge reads the previous silver folder and writes
-a new one, because replacing a folder that the same plan reads would delete its
-input. Gold is recomputed from all of silver and replaces the previous gold.
+Silver is keyed and merged. A merge makes a new silver folder: the small
+dimensions are written anew, while the facts of the batch are stored as one more
+part beside those of earlier batches. Gold is recomputed from all of silver and
+published as a complete version that replaces the previous one.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardwatch.operators.audit import quality_audit
+from wardwatch.operators.audit import quality_audit, quality_audit_by_landing
 from wardwatch.operators.dedup import dedup_incidents, dedup_landings, prepare_reports
-from wardwatch.operators.gold import GOLD_KEYS, dim_location, gold_tables, hourly_security_index
+from wardwatch.operators.gold import GOLD_KEYS, dim_location, gold_tables, hourly_security_index, index_changes
 from wardwatch.operators.merge import assert_all_unique, upsert
 from wardwatch.operators.silver import SILVER_KEYS, silver_tables
 from wardwatch.session import configure_session
+from wardwatch.sources.parts import INSERTED, ORDER, REPLACED, UNCHANGED, known_keys, merge_part, merged_changes
 from wardwatch.sources.tables import (
     read_audit_log,
     read_table,
@@ -34,8 +37,7 @@ SILVER_TABLES = list(SILVER_KEYS)
 GOLD_TABLES = list(GOLD_KEYS)
 AUDIT_TABLE = "quality_audit_log"
 SURVIVORS_TABLE = "_survivors"
-# When each stored fact landed; only kept where landings may arrive out of order.
-LANDINGS_TABLE = "_landings"
+FACTS_TABLE = "fact_extracted_incidents"
 
 
 def silver_in_memory(raw: DataFrame, weights: DataFrame | None) -> dict[str, DataFrame]:
@@ -49,13 +51,13 @@ def silver_in_memory(raw: DataFrame, weights: DataFrame | None) -> dict[str, Dat
 
 def mark_superseded(spark: SparkSession, survivors: DataFrame, landing: str, previous_root: str | None) -> DataFrame:
     """Also mark rows of which silver already holds a later landing."""
-    landings = read_table_if_exists(spark, f"{previous_root}/{LANDINGS_TABLE}") if previous_root else None
-    if landings is None:
+    ids = survivors.select(F.col("id").alias("incident_id"))
+    known = previous_root and known_keys(spark, f"{previous_root}/{FACTS_TABLE}", ids, SILVER_KEYS[FACTS_TABLE])
+    if known is None:
         return survivors
-    known = landings.select(F.col("incident_id").alias("_id"), F.col(landing).alias("_landed"))
-    late = F.coalesce(F.col(landing) < F.col("_landed"), F.lit(False))
-    joined = survivors.join(known, F.col("id").eqNullSafe(F.col("_id")), "left")
-    return joined.withColumn("superseded", F.col("superseded") | late).drop("_id", "_landed")
+    late = F.coalesce(F.col(landing) < F.col(ORDER), F.lit(False))
+    joined = survivors.join(known, F.col("id").eqNullSafe(F.col("incident_id")), "left")
+    return joined.withColumn("superseded", F.col("superseded") | late).drop(*known.columns)
 
 
 def store_survivors(
@@ -108,9 +110,11 @@ def stage_batch(
 ) -> None:
     """Audit one raw batch and store its deduplicated rows under ``target_root``."""
     configure_session(spark)
+    # Landings that are taken together are still audited one by one.
+    audit = quality_audit_by_landing(raw, newest_first) if newest_first else quality_audit(raw)
     # The audit and the dedup both read the raw rows and run side by side.
     run_concurrently(
-        lambda: write_audit_log(quality_audit(raw), f"{target_root}/{AUDIT_TABLE}"),
+        lambda: write_audit_log(audit, f"{target_root}/{AUDIT_TABLE}"),
         lambda: store_survivors(spark, raw, f"{target_root}/{SURVIVORS_TABLE}", newest_first, previous_root),
     )
 
@@ -124,29 +128,30 @@ def merge_staged_batch(
 ) -> DataFrame:
     """Build the four silver tables of a staged batch and upsert them into silver.
 
-    Each table is written under ``target_root``, upserted by its key into the
-    table of the same name under ``previous_root`` (absent: first load).
+    The dimensions are written under ``target_root``, upserted by their keys into
+    those under ``previous_root`` (absent: first load). The facts become a new part;
+    facts stored before are neither read nor written again.
     Returns the batch's audit row.
     """
     configure_session(spark)
     if previous_root and previous_root.rstrip("/") == target_root.rstrip("/"):
         raise ValueError("a merge must write a new silver folder, not the one it reads")
     survivors = read_table(spark, f"{target_root}/{SURVIVORS_TABLE}")
-    batch = silver_tables(survivors, weights)
-    merged = {}
-    if newest_first:
-        landings = survivors.where("NOT superseded").select(F.col("id").alias("incident_id"), newest_first)
-        known = read_table_if_exists(spark, f"{previous_root}/{LANDINGS_TABLE}") if previous_root else None
-        merged[f"{target_root}/{LANDINGS_TABLE}"] = upsert(known, landings, ["incident_id"], check_unique=False)
-    for name, rows in batch.items():
-        previous = read_table_if_exists(spark, f"{previous_root}/{name}") if previous_root else None
-        merged[f"{target_root}/{name}"] = upsert(previous, rows, SILVER_KEYS[name], check_unique=False)
+    batch = silver_tables(survivors, weights, (newest_first,) if newest_first else ())
+    stored = {name: previous_root and read_table_if_exists(spark, f"{previous_root}/{name}") for name in batch}
+    merged = {name: upsert(stored[name], rows, SILVER_KEYS[name], check_unique=False) for name, rows in batch.items()}
+    writes = []
+    if stored[FACTS_TABLE] or newest_first:
+        del merged[FACTS_TABLE]
+        target, previous = (f"{root}/{FACTS_TABLE}" for root in (target_root, previous_root))
+        writes.append(lambda: merge_part(batch[FACTS_TABLE], SILVER_KEYS[FACTS_TABLE], target, previous if stored[FACTS_TABLE] else None, newest_first))
     # The batch tables are one row per key by construction; the check runs
     # beside the writes and still fails the build (a caller commits a batch
     # only after this returns).
     run_concurrently(
         lambda: assert_all_unique({name: (rows, SILVER_KEYS[name]) for name, rows in batch.items()}),
-        lambda: write_tables(merged),
+        lambda: write_tables({f"{target_root}/{name}": rows for name, rows in merged.items()}),
+        *writes,
     )
     return read_audit_log(spark, f"{target_root}/{AUDIT_TABLE}")
 
@@ -165,7 +170,8 @@ def build_silver(
     into the table of the same name under ``previous_root`` (absent: first
     load). The audit row is written as JSON and returned. ``newest_first``
     names a landing-time column when landings may come several at a time or out
-    of order: the latest landing of an id wins whenever it arrives.
+    of order: the latest landing of an id wins whenever it arrives, and each
+    landing has its own audit row.
     """
     if previous_root and previous_root.rstrip("/") == target_root.rstrip("/"):
         raise ValueError("a merge must write a new silver folder, not the one it reads")
@@ -207,16 +213,27 @@ def current_gold(spark: SparkSession, root: str) -> str | None:
     return newest["gold_root"] if newest else None
 
 
+def build_gold_version(spark: SparkSession, silver_root: str, root: str) -> str:
+    """Rebuild gold in a folder of its own under ``root``, which readers don't see yet; returns that folder."""
+    gold_root = f"{root}/version-{uuid.uuid4().hex[:12]}"
+    build_gold(spark, silver_root, gold_root)
+    return gold_root
+
+
+def make_gold_current(spark: SparkSession, root: str, gold_root: str) -> None:
+    """Switch readers to a complete version in one step."""
+    record = spark.createDataFrame([(datetime.now(timezone.utc).isoformat(timespec="microseconds"), gold_root)], GOLD_VERSIONS)
+    record.coalesce(1).write.mode("append").json(f"{root}/_versions")
+
+
 def publish_gold(spark: SparkSession, silver_root: str, root: str) -> str:
     """Rebuild gold in a folder of its own and make it the current version; returns that folder.
 
     The version is recorded once all its tables are stored. Until then, and if
     the rebuild fails, readers keep the previous version, which is never written to again.
     """
-    gold_root = f"{root}/version-{uuid.uuid4().hex[:12]}"
-    build_gold(spark, silver_root, gold_root)
-    record = spark.createDataFrame([(datetime.now(timezone.utc).isoformat(timespec="microseconds"), gold_root)], GOLD_VERSIONS)
-    record.coalesce(1).write.mode("append").json(f"{root}/_versions")
+    gold_root = build_gold_version(spark, silver_root, root)
+    make_gold_current(spark, root, gold_root)
     return gold_root
 
 
@@ -283,22 +300,24 @@ def _month_filter(column: str, month: str):
     )
 
 
-def refresh_layers(
+def merge_months(
     spark: SparkSession,
     raw: DataFrame,
     weights: DataFrame | None,
     root: str,
     column: str = "landed_at",
     stop_after: int | None = None,
-) -> DataFrame | None:
-    """Merge each landing month into silver in order, then rebuild gold once.
+    before_commit: Callable[[str, int, str, str | None], None] | None = None,
+) -> str | None:
+    """Merge each landing month into silver in order; returns the last silver folder.
 
     Progress is kept in a commit log under ``root``: a rerun skips committed
-    months and resumes with the first uncommitted one. A committed month that
-    has grown since is merged again, and so are the months after it, into new
-    folders: their facts win over it as before. ``stop_after`` stops
-    after that many newly merged months (for controlled restarts) and returns
-    None. Returns the final stored hourly index.
+    months and resumes with the first uncommitted one. When a month is new or
+    has grown, all later months are merged again on top of it, into new folders,
+    so that their facts win as if it had come in order. ``before_commit`` is
+    called with the month, its number of rows, its silver folder and the one
+    before. ``stop_after`` stops after that many newly merged months (for
+    controlled restarts) and returns None.
     """
     configure_session(spark)
     if weights is not None:
@@ -306,19 +325,80 @@ def refresh_layers(
     done = committed_with_rows(spark, root)
     previous = None
     merged_now = 0
-    grown = False
     for month, rows in month_batches(raw, column).items():
-        if month in done and not grown and done[month][1] == rows:
+        if month in done and not merged_now and done[month][1] == rows:
             previous = done[month][0]
             continue
-        grown = grown or month in done
         if stop_after is not None and merged_now >= stop_after:
             return None
         target = f"{root}/silver/batch={month}" + (f"-{uuid.uuid4().hex[:8]}" if month in done else "")
         build_silver(spark, raw.where(_month_filter(column, month)), weights, target, previous)
+        if before_commit:
+            before_commit(month, rows, target, previous)
         commit_batch(spark, root, month, target, rows)
         previous = target
         merged_now += 1
     if previous is None:
         raise ValueError("no batch to refresh from")
-    return build_gold(spark, previous, f"{root}/gold")
+    return previous
+
+
+def refresh_layers(
+    spark: SparkSession,
+    raw: DataFrame,
+    weights: DataFrame | None,
+    root: str,
+    column: str = "landed_at",
+    stop_after: int | None = None,
+) -> DataFrame | None:
+    """Merge each landing month into silver in order, then publish gold once.
+
+    Returns the hourly index of the published version, or None if stopped; see
+    ``merge_months``. Until the new version is complete, readers keep the old one.
+    """
+    silver = merge_months(spark, raw, weights, root, column, stop_after)
+    if silver is None:
+        return None
+    return read_table(spark, f"{publish_gold(spark, silver, f'{root}/gold')}/gold_hourly_security_index")
+
+
+MONTH_FIGURES = T.StructType(
+    [T.StructField("landing_month", T.StringType())]
+    + [T.StructField(name, T.LongType()) for name in ("reports", "inserted", "replaced", "unchanged", "silver_facts", "index_rows", "index_changes")]
+)
+MONTH_TABLE = "_month"
+
+
+def incremental_refresh(
+    spark: SparkSession, raw: DataFrame, weights: DataFrame | None, root: str, column: str = "landed_at", stop_after: int | None = None
+) -> DataFrame | None:
+    """Merge each landing month into silver and publish gold after each; returns one row of figures per month.
+
+    ``inserted``, ``replaced`` and ``unchanged`` count the month's facts by what
+    they did to silver, ``index_changes`` the rows of the hourly index that
+    differ from the month before. The figures are stored with the month's
+    silver, so a restart counts nothing twice. Months that are merged again
+    because an earlier one came late don't take readers back: gold is switched
+    once the newest month known before is reached again.
+    """
+    known = max(committed_batches(spark, root), default="")
+
+    def publish(month: str, reports: int, silver: str, previous: str | None) -> None:
+        gold = build_gold_version(spark, silver, f"{root}/gold")
+        index = read_table(spark, f"{gold}/gold_hourly_security_index")
+        n_facts, n_index = read_table(spark, f"{silver}/{FACTS_TABLE}").count(), index.count()
+        changes, n_changes = {INSERTED: n_facts}, n_index
+        if previous:
+            changes = merged_changes(spark, f"{silver}/{FACTS_TABLE}")
+            before = read_table(spark, f"{previous}/{MONTH_TABLE}", "json", "gold_root string").first()["gold_root"]
+            n_changes = index_changes(read_table(spark, f"{before}/gold_hourly_security_index"), index).count()
+        figures = (month, reports, *(changes.get(c, 0) for c in (INSERTED, REPLACED, UNCHANGED)), n_facts, n_index, n_changes)
+        record = spark.createDataFrame([figures], MONTH_FIGURES).withColumn("gold_root", F.lit(gold))
+        record.coalesce(1).write.mode("overwrite").json(f"{silver}/{MONTH_TABLE}")
+        if month >= known:
+            make_gold_current(spark, f"{root}/gold", gold)
+
+    if merge_months(spark, raw, weights, root, column, stop_after, publish) is None:
+        return None
+    folders = committed_batches(spark, root).values()
+    return spark.read.schema(MONTH_FIGURES).json([f"{folder}/{MONTH_TABLE}" for folder in folders])

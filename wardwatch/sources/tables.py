@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from wardwatch.sources.parts import read_parts
+
 DEFAULT_FORMAT = "parquet"
 
 AUDIT_SCHEMA = T.StructType(
@@ -90,8 +92,8 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return condition == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema: T.StructType | None = None) -> DataFrame:
-    """Scan the table stored at ``path``; a missing table is an error."""
+def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema: T.StructType | str | None = None) -> DataFrame:
+    """Scan the table stored at ``path``, also one kept as parts; a missing table is an error."""
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
@@ -100,7 +102,11 @@ def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema
     except AnalysisException as err:
         if _is_missing_path(err):
             raise TableNotFound(f"no table at {path}") from err
-        raise
+        # A table kept as parts has no files of its own at its path.
+        parts = read_parts(spark, path) if err.getCondition() == "UNABLE_TO_INFER_SCHEMA" else None
+        if parts is None:
+            raise
+        return parts
 
 
 def read_table_if_exists(

@@ -14,6 +14,8 @@ and an undated report stays in silver with a NULL time.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +46,6 @@ LANDED_SCHEMA = T.StructType(
 
 INDEX_TABLE = "gold_hourly_security_index"
 INDEX_STATE = "index_state"
-_GROUP = ["calculation_hour", "district_name"]
 LANDING_COLUMN = "landed_at"
 # Landed files taken per micro-batch; a file holds one landing whole.
 FILES_PER_BATCH = 128
@@ -78,42 +79,31 @@ def latest_silver(spark: SparkSession, root: str, before: int | None = None) ->
 
 
 def _contributions(facts: DataFrame, silver: dict[str, DataFrame], sign: int) -> DataFrame:
-    """Signed per-(hour, district) counts and weight sums of ``facts``."""
+    """Signed numbers of ``facts`` per hour, district and incident type."""
     hotspots = flat_hotspots(
         facts, silver["dim_incident_categories"], dim_location(silver["dim_administrative_units"])
     )
-    return hotspots.groupBy(
-        F.date_format("event_time", HOUR_FORMAT).alias("calculation_hour"), "district_name"
-    ).agg(
-        (F.count(F.lit(1)) * F.lit(sign)).alias("incidents"),
-        (F.coalesce(F.sum("severity_weight"), F.lit(0)) * F.lit(sign)).alias("weight_sum"),
-        (F.count("severity_weight") * F.lit(sign)).alias("weighted"),
-    )
+    hour = F.date_format("event_time", HOUR_FORMAT).alias("calculation_hour")
+    return hotspots.groupBy(hour, "district_name", "incident_type").agg((F.count(F.lit(1)) * F.lit(sign)).alias("incidents"))
 
 
 def _fold(parts: list[DataFrame]) -> DataFrame:
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    return (
-        stacked.groupBy(*_GROUP)
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("incidents", "weight_sum", "weighted")])
-        .where(F.col("incidents") > F.lit(0))
-    )
-
-
-def index_from_state(state: DataFrame) -> DataFrame:
-    """The hourly index from per-(hour, district) counts and weight sums."""
-    score = F.when(
-        F.col("weighted") > F.lit(0),
-        (F.col("weight_sum") * F.lit(SCORE_PER_WEIGHT)).cast("double") / F.col("weighted"),
-    )
-    return state.select(
-        *_GROUP,
-        F.col("incidents").alias("total_incidents"),
-        score.alias("security_score"),
-        status_label(score).alias("status_label"),
+    stacked = reduce(DataFrame.unionByName, parts)
+    counts = stacked.groupBy("calculation_hour", "district_name", "incident_type").agg(F.sum("incidents").cast("bigint").alias("incidents"))
+    return counts.where(F.col("incidents") > F.lit(0))
+
+
+def index_from_state(state: DataFrame, categories: DataFrame) -> DataFrame:
+    """The hourly index from the number of incidents per type, by the types' weights as they are now."""
+    weight = F.col("severity_weight")
+    weighed = state.join(categories.select(F.col("category_name").alias("incident_type"), weight), "incident_type")
+    counts = weighed.groupBy("calculation_hour", "district_name").agg(
+        F.sum("incidents").alias("total_incidents"),
+        F.sum(F.col("incidents") * weight).alias("weight_sum"),
+        F.sum(F.when(weight.isNotNull(), F.col("incidents"))).alias("weighted"),
     )
+    score = (F.col("weight_sum") * F.lit(SCORE_PER_WEIGHT)).cast("double") / F.col("weighted")
+    return counts.select("calculation_hour", "district_name", "total_incidents", score.alias("security_score"), status_label(score).alias("status_label"))
 
 
 def update_index_state(
@@ -128,7 +118,8 @@ def update_index_state(
     (found by a null-safe semi join of the previous facts with the batch's
     ids), each placed with the dimensions of its own silver version. Only the
     batch and the replaced rows are joined to dimensions; the state itself is
-    one row per (hour, district).
+    one row per hour, district and incident type, so that a changed weight also
+    counts for incidents stored before.
     """
     batch_facts = batch_silver["fact_extracted_incidents"]
     parts = [_contributions(batch_facts, batch_silver, 1)]
@@ -162,10 +153,10 @@ def merge_micro_batch(
     target = f"{root}/silver/batch={batch_id:09d}"
     build_silver(spark, batch, weights, target, previous, newest_first=LANDING_COLUMN)
     if keep_index:
-        # The index reflects silver as it now stands; the stored index is replaced.
+        # The index reflects silver as it now stands. Committing the batch replaces the stored index.
         batch_silver = silver_tables(read_table(spark, f"{target}/{SURVIVORS_TABLE}"), weights)
         state = update_index_state(spark, batch_silver, previous, target)
-        write_table(index_from_state(state), f"{root}/{INDEX_TABLE}")
+        write_table(index_from_state(state, read_table(spark, f"{target}/dim_incident_categories")), f"{target}/{INDEX_TABLE}")
     commit_batch(spark, root, f"{batch_id:09d}", target)
     return target
 
@@ -236,6 +227,8 @@ def stream_silver_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_index(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, f"{root}/{INDEX_TABLE}")
-
-
+    """The hourly index of the latest committed silver."""
+    latest = latest_silver(spark, root)
+    if latest is None:
+        raise ValueError(f"nothing committed under {root}")
+    return read_table(spark, f"{latest}/{INDEX_TABLE}")
