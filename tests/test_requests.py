@@ -1,9 +1,14 @@
 """Request answers agree with a brute-force count over every (request, hotspot) pair."""
 
+from collections import Counter
 from datetime import datetime
 
-from wardwatch.operators.requests import answer_view_requests
+import pytest
+
+from wardwatch.operators.requests import answer_view_requests, incidents_per_request
 from wardwatch.operators import serving
+from wardwatch.plans.jobs import serve_requests
+from wardwatch.sources.tables import TableNotFound, write_table
 
 
 def _hotspots(spark):
@@ -45,7 +50,7 @@ def _requests(spark):
     )
 
 
-def _brute_force(spark, requests, hotspots):
+def _brute_force(spark, requests, hotspots, answer=lambda selected: selected.count()):
     answers = {}
     for req in requests.collect():
         try:
@@ -64,7 +69,7 @@ def _brute_force(spark, requests, hotspots):
                     start if both else None,
                     end if both else None,
                 )
-            answers[req.request_id] = ("ok", selected.count())
+            answers[req.request_id] = ("ok", answer(selected))
         except serving.InvalidParameter:
             answers[req.request_id] = ("invalid", None)
     return answers
@@ -82,3 +87,28 @@ def test_answers_do_not_pair_every_request_with_every_hotspot(spark):
     plan = answer_view_requests(_requests(spark), _hotspots(spark))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_incidents_per_request_and_type_match_brute_force(spark):
+    hotspots = _hotspots(spark).selectExpr("*", "CAST(substring(incident_id, 2) AS int) AS severity_weight")
+    requests = _requests(spark)
+    requests = requests.unionAll(requests.selectExpr("request_id + 100", *requests.columns[1:]))
+
+    def per_type(selected):
+        rows = selected.collect()
+        severity = Counter()
+        for row in rows:
+            severity[row.incident_type] += row.severity_weight
+        return {t: (n, severity[t]) for t, n in Counter(r.incident_type for r in rows).items()}
+
+    expected = {(i, t): sums for i, (_, types) in _brute_force(spark, requests, hotspots, per_type).items() for t, sums in (types or {}).items()}
+    got = {(r.request_id, r.incident_type): (r.incidents, r.total_severity) for r in incidents_per_request(requests, hotspots).collect()}
+    assert got == expected and len(got) > 30
+
+
+def test_serving_reads_only_stored_gold_and_needs_it(spark, scratch):
+    write_table(_hotspots(spark).selectExpr("*", "1 AS severity_weight"), f"{scratch}/gold_flat_hotspots")
+    served = serve_requests(spark, _requests(spark), scratch)
+    assert served.where("request_id = 1").groupBy().sum("incidents").first()[0] == 7
+    with pytest.raises(TableNotFound):
+        serve_requests(spark, _requests(spark), f"{scratch}/nothing")

@@ -1,22 +1,25 @@
 """Batch answers to logged dashboard and API requests.
 
-Each request asks how many stored hotspot rows its endpoint and filters select.
-Pairing every request with every hotspot would grow with the product of both
-tables, so the answer is assembled from counts instead:
+Each request selects stored hotspot rows by its endpoint and filters. Pairing
+every request with every hotspot would grow with the product of both tables, so
+answers are assembled from sums instead:
 
-* hotspots are pre-aggregated per (type key, district key, time), where either
-  key may be "any" (NULL), so one row serves every request that shares it;
+* requests with the same parameters are answered once;
+* hotspots are pre-aggregated per (incident type, district key, time), where the
+  district key may be "any" (NULL), so one row serves every request that shares it;
 * a district filter is a substring match, resolved once between the distinct
   filter texts and the distinct district names;
-* an inclusive time range is the difference of two prefix counts. A prefix count
-  at time x is the running total of whole hours before x (a window over hours,
-  partitioned by key, so bounded by the calendar) plus the running total within
-  x's hour (a window partitioned by key and hour, so at most one row per
-  millisecond of that hour however hot the key).
+* an inclusive time range is the difference of two prefix sums, computed once for
+  each distinct bound. A prefix sum at time x is the running total of whole hours
+  before x (a window over hours, partitioned by key, so bounded by the calendar)
+  plus the running total within x's hour (a window partitioned by key and hour,
+  so at most one row per millisecond of that hour however hot the key).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +35,8 @@ ALL, TYPE, RANGE = "all", "type", "range"
 # T, optional milliseconds and an optional Z.
 BOUND_TEXT = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(?:\.(\d{1,3}))?Z?)?\z"
 
-_KEY = ["scope", "tkey", "dkey"]
+_KEY = ["scope", "incident_type", "dkey"]
+_SUMS = ["incidents", "total_severity"]
 
 
 def parse_bound(text: Column) -> Column:
@@ -59,48 +63,39 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "i
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-def _hotspot_counts(hotspots: DataFrame) -> DataFrame:
-    """Rows per (scope, type key, district key, time); NULL keys mean "any"."""
+def _hotspot_sums(hotspots: DataFrame) -> DataFrame:
+    """Rows and summed severity per (scope, incident type, district key, time); a NULL district key means "any"."""
     t = F.col("event_time")
     compared = F.coalesce(t, timestamp_literal(EPOCH_TEXT))
     in_all = compared.between(timestamp_literal("1900-01-01 00:00:00"), timestamp_literal("2099-12-31 00:00:00"))
-    base = (
-        hotspots.where(in_all)
-        .groupBy(normalized_type(F.col("incident_type")).alias("tnorm"), F.col("district_name").alias("dname"), t.alias("t"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    any_value = F.lit(None).cast("string")
-
-    def keys(c: str) -> Column:
-        return F.when(F.col(c).isNull(), F.array(any_value)).otherwise(F.array(F.col(c), any_value))
-
+    severity = F.col("severity_weight") if "severity_weight" in hotspots.columns else F.lit(0)
+    sums = F.count(F.lit(1)).alias("incidents"), F.coalesce(F.sum(severity), F.lit(0)).cast("bigint").alias("total_severity")
+    any_district = F.lit(None).cast("string")
+    districts = F.when(F.col("dname").isNull(), F.array(any_district)).otherwise(F.array("dname", any_district))
     selection = (
-        base.withColumn("tkey", F.explode(keys("tnorm")))
-        .withColumn("dkey", F.explode(keys("dname")))
-        .groupBy(F.lit(ALL).alias("scope"), "tkey", "dkey", "t")
-        .agg(F.sum("cnt").alias("cnt"))
+        hotspots.where(in_all)
+        .groupBy("incident_type", F.col("district_name").alias("dname"), t.alias("t"))
+        .agg(*sums)
+        .withColumn("dkey", F.explode(districts))
+        .groupBy(F.lit(ALL).alias("scope"), "incident_type", "dkey", "t")
+        .agg(*(F.sum(c).alias(c) for c in _SUMS))
     )
-    ranged = hotspots.groupBy(
-        F.lit(RANGE).alias("scope"), any_value.alias("tkey"), any_value.alias("dkey"), compared.alias("t")
-    ).agg(F.count(F.lit(1)).alias("cnt"))
+    ranged = hotspots.groupBy(F.lit(RANGE).alias("scope"), "incident_type", any_district.alias("dkey"), compared.alias("t")).agg(*sums)
     return selection.unionByName(ranged)
 
 
-def _request_keys(requests: DataFrame, hotspots: DataFrame) -> DataFrame:
-    """Valid requests with each (scope, type key, district key) they sum over."""
+def _valid_requests(requests: DataFrame) -> DataFrame:
+    """Valid requests with what they select; equal selections have the same ``selection``."""
     endpoint = F.col("endpoint")
-    start, end = parse_bound(F.col("start_param")), parse_bound(F.col("end_param"))
     typed = requests.select(
         "request_id",
         endpoint.alias("endpoint"),
         F.when(endpoint == F.lit(TYPE), normalized_type(F.col("type_param"))).alias("tkey"),
         F.when(endpoint.isin(ALL, TYPE) & (F.col("district_param") != F.lit("")), F.col("district_param")).alias("dparam"),
-        start.alias("start"),
-        end.alias("end"),
+        parse_bound(F.col("start_param")).alias("start"),
+        parse_bound(F.col("end_param")).alias("end"),
     )
-    status = _status(endpoint, F.col("tkey"), F.col("start"), F.col("end"))
-    typed = typed.withColumn("status", status)
-    valid = typed.where(F.col("status") == F.lit(OK)).select(
+    valid = typed.where(_status(endpoint, F.col("tkey"), F.col("start"), F.col("end")) == F.lit(OK)).select(
         "request_id",
         F.when(endpoint == F.lit(RANGE), F.lit(RANGE)).otherwise(F.lit(ALL)).alias("scope"),
         "tkey",
@@ -109,59 +104,85 @@ def _request_keys(requests: DataFrame, hotspots: DataFrame) -> DataFrame:
         "start",
         "end",
     )
+    return valid.withColumn("selection", F.to_json(F.struct(*valid.columns[1:])))
+
 
+def _selection_keys(valid: DataFrame, hotspots: DataFrame) -> DataFrame:
+    """Each distinct selection with the district keys that it sums over."""
+    distinct = valid.drop("request_id").distinct()
     # District filter texts matched to district names, distinct against distinct.
-    params = valid.select("dparam").where(F.col("dparam").isNotNull()).distinct()
+    params = distinct.select("dparam").where(F.col("dparam").isNotNull()).distinct()
     names = hotspots.select(F.col("district_name").alias("dkey"))
-    matches = substring_pairs(names, "dkey", params, "dparam")
-
-    filtered = valid.where(F.col("dparam").isNotNull()).join(matches, "dparam")
-    unfiltered = valid.where(F.col("dparam").isNull()).withColumn("dkey", F.lit(None).cast("string"))
+    filtered = distinct.join(substring_pairs(names, "dkey", params, "dparam"), "dparam")
+    unfiltered = distinct.where(F.col("dparam").isNull()).withColumn("dkey", F.lit(None).cast("string"))
     return filtered.unionByName(unfiltered).drop("dparam")
 
 
-_PROBE = ["request_id", "sign", *_KEY]
+def _prefix_sums(sums: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The distinct ``bounds`` (a key, time ``x`` and ``tie``) with the sums of the key's rows before x.
 
+    ``tie`` 2 also takes rows at x (at or before x); 0 leaves them out (strictly before x).
+    """
+    dated = sums.where(F.col("t").isNotNull()).withColumn("bucket", F.date_trunc("hour", "t"))
+    bounds = bounds.withColumn("bucket", F.date_trunc("hour", "x"))
+    nothing = [F.lit(0).cast("bigint").alias(c) for c in _SUMS]
 
-def _prefix_counts(counts: DataFrame, probes: DataFrame) -> DataFrame:
-    """Rows of each probe's key before its time ``x``, by the probe's tie rule.
+    def running(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({f"{name}_{c}": F.sum(c).over(window) for c in _SUMS}).where(F.col("tie") != F.lit(1)).drop(*_SUMS)
 
-    ``tie`` 2 also counts rows at x (at or before x); 0 leaves them out
-    (strictly before x). Returns one row per probe with ``prefix``.
-    """
-    dated = counts.where(F.col("t").isNotNull()).withColumn("bucket", F.date_trunc("hour", "t"))
-    probes = probes.withColumn("bucket", F.date_trunc("hour", "x"))
-    no_probe = [F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("int").alias("sign")]
-    no_count = F.lit(0).cast("bigint").alias("cnt")
-
-    # Whole hours before the probe's hour, per key: at most one row per calendar hour.
-    hours = dated.groupBy(*_KEY, "bucket").agg(F.sum("cnt").alias("cnt"))
-    before_bucket = (
-        hours.select(*_KEY, "bucket", F.lit(1).alias("tie"), "cnt", *no_probe)
-        .unionByName(probes.select(*_KEY, "bucket", F.lit(0).alias("tie"), no_count, "request_id", "sign"))
-        .withColumn(
-            "before_bucket",
-            F.sum("cnt").over(Window.partitionBy(*_KEY).orderBy("bucket", "tie").rowsBetween(Window.unboundedPreceding, 0)),
-        )
-        .where(F.col("tie") == F.lit(0))
-        .select(*_PROBE, "before_bucket")
-    )
+    # Whole hours before the bound's hour, per key: at most one row per calendar hour.
+    hours = dated.groupBy(*_KEY, "bucket").agg(*(F.sum(c).alias(c) for c in _SUMS)).withColumn("tie", F.lit(1))
+    bound_hours = bounds.select(*_KEY, "bucket").distinct().select(*_KEY, "bucket", *nothing, F.lit(0).alias("tie"))
+    before = running(hours.unionByName(bound_hours), _KEY, ["bucket", "tie"], "before").drop("tie")
+
+    # Rows earlier in the bound's own hour, per key and hour.
+    in_hour = dated.withColumn("tie", F.lit(1)).unionByName(bounds.select(*_KEY, "bucket", F.col("x").alias("t"), *nothing, "tie"))
+    within = running(in_hour, [*_KEY, "bucket"], ["t", "tie"], "within")
+    joined = _null_safe(within, before, [*_KEY, "bucket"])
+    return joined.select(*_KEY, F.col("t").alias("x"), "tie", *((F.col(f"before_{c}") + F.col(f"within_{c}")).alias(c) for c in _SUMS))
+
+
+def _selected_by_type(valid: DataFrame, hotspots: DataFrame, scratch: str | None) -> DataFrame:
+    """Incidents and summed severity of each distinct selection per exact incident type.
 
-    # Rows earlier in the probe's own hour, per key and hour.
-    within_bucket = (
-        dated.select(*_KEY, "bucket", "t", F.lit(1).alias("tie"), "cnt", *no_probe)
-        .unionByName(probes.select(*_KEY, "bucket", F.col("x").alias("t"), "tie", no_count, "request_id", "sign"))
-        .withColumn(
-            "within_bucket",
-            F.sum("cnt").over(
-                Window.partitionBy(*_KEY, "bucket").orderBy("t", "tie").rowsBetween(Window.unboundedPreceding, 0)
-            ),
-        )
-        .where(F.col("tie") != F.lit(1))
-        .select(*_PROBE, "within_bucket")
+    The pre-aggregated hotspots and the selections feed several branches; with a
+    ``scratch`` folder they are stored once and read back.
+    """
+    sums, keys = _hotspot_sums(hotspots), _selection_keys(valid, hotspots)
+    if scratch is not None:
+        spark = valid.sparkSession
+        run_concurrently(lambda: write_table(sums, f"{scratch}/hotspot_sums"), lambda: write_table(keys, f"{scratch}/selection_keys"))
+        sums, keys = read_table(spark, f"{scratch}/hotspot_sums"), read_table(spark, f"{scratch}/selection_keys")
+    undated = F.col("t").isNull()
+    totals = sums.groupBy(*_KEY).agg(
+        *(F.sum(c).alias(c) for c in _SUMS), *(F.coalesce(F.sum(F.when(undated, F.col(c))), F.lit(0)).alias(f"undated_{c}") for c in _SUMS)
     )
-    joined = _null_safe(before_bucket, within_bucket, _PROBE)
-    return joined.select(*_PROBE, (F.col("before_bucket") + F.col("within_bucket")).alias("prefix"))
+    # NULL stands for any type in a selection, and for itself in a hotspot.
+    wanted = _null_safe(keys, totals, ["scope", "dkey"]).where(F.col("tkey").isNull() | (F.col("tkey") == normalized_type(F.col("incident_type"))))
+
+    # Without a time range a selection takes all rows of its keys.
+    untimed = wanted.where(~F.col("timed")).select("selection", "incident_type", *_SUMS)
+    # With one, the undated rows plus those up to its end, less those before its start.
+    timed = wanted.where("timed").drop(*_SUMS)
+    parts = [untimed, timed.select("selection", "incident_type", *(F.col(f"undated_{c}").alias(c) for c in _SUMS))]
+    ranged = timed.where(F.col("start") <= F.col("end"))
+    sides = [ranged.select("selection", *_KEY, F.col(c).alias("x"), F.lit(tie).alias("tie"), F.lit(sign).alias("sign")) for c, tie, sign in (("end", 2, 1), ("start", 0, -1))]
+    bounded = sides[0].unionAll(sides[1])
+    prefixes = _prefix_sums(sums, bounded.select(*_KEY, "x", "tie").distinct())
+    parts.append(_null_safe(bounded, prefixes, [*_KEY, "x", "tie"]).select("selection", "incident_type", *((F.col("sign") * F.col(c)).alias(c) for c in _SUMS)))
+    selected = reduce(DataFrame.unionAll, parts).groupBy("selection", "incident_type").agg(*(F.sum(c).cast("bigint").alias(c) for c in _SUMS))
+    return selected.where(F.col("incidents") > F.lit(0))
+
+
+def incidents_per_request(requests: DataFrame, hotspots: DataFrame, scratch: str | None = None) -> DataFrame:
+    """One row per valid request and exact incident type among the hotspots it selects.
+
+    ``incidents`` counts them, ``total_severity`` sums their weights. Invalid
+    requests and those that select nothing have no row.
+    """
+    valid = _valid_requests(requests)
+    return valid.select("request_id", "selection").join(_selected_by_type(valid, hotspots, scratch), "selection").drop("selection")
 
 
 def answer_view_requests(requests: DataFrame, hotspots: DataFrame, scratch: str | None = None) -> DataFrame:
@@ -171,48 +192,10 @@ def answer_view_requests(requests: DataFrame, hotspots: DataFrame, scratch: str
     without a type or a 'range' request without two readable bounds is invalid
     (matched NULL). 'all' and 'type' apply the dashboard filters: district
     substring, then both bounds when readable, undated rows kept.
-
-    The hotspot pre-aggregate and the request keys feed several branches; with
-    a ``scratch`` folder they are stored once and read back instead of being
-    recomputed per branch.
     """
-    counts = _hotspot_counts(hotspots)
-    keys = _request_keys(requests, hotspots)
-    if scratch is not None:
-        spark = requests.sparkSession
-        run_concurrently(
-            lambda: write_table(counts, f"{scratch}/hotspot_counts"),
-            lambda: write_table(keys, f"{scratch}/request_keys"),
-        )
-        counts = read_table(spark, f"{scratch}/hotspot_counts")
-        keys = read_table(spark, f"{scratch}/request_keys")
-    totals = counts.groupBy(*_KEY).agg(
-        F.sum("cnt").alias("total"),
-        F.coalesce(F.sum(F.when(F.col("t").isNull(), F.col("cnt"))), F.lit(0)).alias("nulls"),
-    )
-
-    # Without a time range a request key takes all its rows.
-    untimed = _null_safe(keys.where(~F.col("timed")), totals, _KEY, "left").select(
-        "request_id", F.coalesce(F.col("total"), F.lit(0)).alias("part")
-    )
-
-    # With one, its undated rows plus prefix(end, inclusive) - prefix(start, exclusive).
-    timed = keys.where(F.col("timed") & (F.col("start") <= F.col("end")))
-    probes = timed.select(*_KEY, "request_id", F.col("end").alias("x"), F.lit(2).alias("tie"), F.lit(1).alias("sign")).unionByName(
-        timed.select(*_KEY, "request_id", F.col("start").alias("x"), F.lit(0).alias("tie"), F.lit(-1).alias("sign"))
-    )
-    spans = (
-        _prefix_counts(counts, probes)
-        .groupBy("request_id", *_KEY)
-        .agg(F.sum(F.col("sign") * F.col("prefix")).alias("span"))
-    )
-    timed_keys = keys.where(F.col("timed")).select("request_id", *_KEY)
-    timed_parts = (
-        _null_safe(_null_safe(timed_keys, spans, ["request_id", *_KEY], "left"), totals.select(*_KEY, "nulls"), _KEY, "left")
-        .select("request_id", (F.coalesce(F.col("nulls"), F.lit(0)) + F.coalesce(F.col("span"), F.lit(0))).alias("part"))
-    )
-
-    matched = untimed.unionByName(timed_parts).groupBy("request_id").agg(F.sum("part").alias("matched"))
+    valid = _valid_requests(requests)
+    matched = _selected_by_type(valid, hotspots, scratch).groupBy("selection").agg(F.sum("incidents").alias("matched"))
+    matched = valid.select("request_id", "selection").join(matched, "selection")
     return _statuses(requests).join(matched, "request_id", "left").select(
         "request_id",
         "status",

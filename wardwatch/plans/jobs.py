@@ -18,7 +18,7 @@ from wardwatch.functions.parsing import cast_confidence as add_score
 from wardwatch.functions.parsing import conform_coordinates as to_decimals
 from wardwatch.functions.parsing import parse_event_timestamp as add_event_time
 from wardwatch.functions.text import cleanse_text as cleanse
-from wardwatch.operators import audit, classifier, display, geo, gold, inspect, kpi, requests, serving, silver, sketches
+from wardwatch.operators import audit, classifier, display, events, geo, gold, history, inspect, kpi, requests, serving, silver, sketches
 from wardwatch.operators.lookups import bounded_broadcast
 from wardwatch.operators.dedup import dedup_incidents as dedup, prepare_reports
 from wardwatch.operators.merge import upsert as upsert_rows
@@ -536,3 +536,25 @@ def placement_coverage(spark, folder):
 def feed_overlap(spark, folder):
     """Duplicate coverage: reports that several feeds published."""
     return audit.feed_overlap(_reports(spark, folder))
+
+
+def serve_stored_gold(spark, folder):
+    """Each logged request's incidents per type, read from gold that an earlier build stored."""
+    _, gold_root, _ = _built(spark, folder, "serve_stored_gold")
+    return serve_requests(spark, load(spark, folder, "view_requests"), gold_root)
+
+
+def serve_requests(spark, view_requests, gold_root: str):
+    """Answer requests from the stored hotspots of a gold version; a missing table is an error."""
+    hotspots = tables.read_table(spark, f"{gold_root}/gold_flat_hotspots")
+    return requests.incidents_per_request(view_requests, hotspots, scratch_root(spark, "served"))
+
+
+def event_coverage(spark, folder):
+    """How many reports and feeds stand behind each real event."""
+    return events.event_coverage(_reports(spark, folder), scratch_root(spark, "events"))
+
+
+def incident_history(spark, folder):
+    """Every version of each incident with the time for which it was valid."""
+    return history.incident_history(_reports(spark, folder))
