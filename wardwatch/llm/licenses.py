@@ -52,7 +52,7 @@ WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range
 def _automaton() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for phrase, found in [*((p, (label, True)) for p, label in BASE_PHRASES.items()), *((p, (label, False)) for p, label in NOTICE_PHRASES.items()), (TAG_PHRASE, (None, False))]:
-        automaton.add_word(f" {phrase} ", (len(phrase) + 1, *found))
+        automaton.add_word(f" {phrase} ", (phrase.count(" ") + 1, *found))
     automaton.make_automaton()
     return automaton
 
@@ -125,18 +125,24 @@ def scan_text(text: str) -> dict:
     words = [word for word in words if word] if b"" in words else words
     line = f" {b' '.join(words).decode('latin-1')} "
     starts, base, labels, scores = [], set(), set(), []
+    n_before = at = 0
+    tagged = False
     for end, (length, label, counted) in _automaton().iter(line):
+        tagged |= label is None
         if label is None:
-            for tag in TAG.finditer(text):
-                named, score = evaluate(tag.group(1))
-                labels |= named
-                scores += [] if score is None else [score]
             continue
         labels.add(label)
         scores.append(FREEDOM[label])
         if counted:
             base.add(label)
-            starts.append(line.count(" ", 0, end - length + 1) - 1)
+            # Every word up to here has a space before it, and the last one also behind.
+            n_before += line.count(" ", at, end)
+            at = end
+            starts.append(n_before - length)
+    for tag in TAG.finditer(text) if tagged else ():
+        named, score = evaluate(tag.group(1))
+        labels |= named
+        scores += [] if score is None else [score]
     return {
         "n_words": len(words), "n_base": len(starts), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
         "base_labels": sorted(base), "labels": sorted(labels), "score": min(scores, default=0.0),
@@ -160,6 +166,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``score`` says how freely the text may be reused: the least free of its
     statements counts, and a text without any has 0. A null text has no words.
+    Repeated rows are scanned one by one; an empty table gives an empty result.
     """
     limit_batches(docs.sparkSession)
     return docs.select(F.struct("*").alias("row"), F.arrow_udf(_scan, FOUND_TYPE)(F.col(text)).alias("found")).select("row", "found.*")

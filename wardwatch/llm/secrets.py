@@ -69,6 +69,10 @@ def _is_date(digits: str) -> bool:
 DATE_COST = {4: math.log10(200), 8: math.log10(200 * 365)}
 
 
+#: Words as people write them, one or several, name a kind of login or a page, not a secret.
+PLAIN_WORDS = re.compile(r"[A-Z]?[^\W\dA-Z_]*(?:[-_./][A-Z]?[^\W\dA-Z_]*)*")
+
+
 def guess_cost(value: str) -> float:
     """log10 of the guesses needed for ``value`` by its cheapest segmentation.
 
@@ -105,7 +109,7 @@ def guess_cost(value: str) -> float:
 
 @lru_cache(maxsize=4096)
 def _hard_to_guess(value: str) -> bool:
-    return guess_cost(value) >= MIN_GUESSES_LOG10
+    return not PLAIN_WORDS.fullmatch(value) and guess_cost(value) >= MIN_GUESSES_LOG10
 
 
 def find_spans(text: str) -> list[tuple[int, int, int]]:
@@ -126,9 +130,14 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if named:
         taken = sorted((start, end) for start, _, end in spans)
+        next_taken = reached = 0
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if not any(a < end and start < b for a, b in taken) and _hard_to_guess(m.group(1)):
+            # Values come in order, so every earlier span is looked at once.
+            while next_taken < len(taken) and taken[next_taken][0] < end:
+                reached = max(reached, taken[next_taken][1])
+                next_taken += 1
+            if reached <= start and _hard_to_guess(m.group(1)):
                 spans.append((start, 3, end))
     return sorted(spans)
 
@@ -162,7 +171,8 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` packed in the struct ``row``, with ``spans`` and ``redacted``.
 
     ``spans`` holds kind, start and end (code points, end exclusive) in order;
-    it is empty for a null or clean text, and ``redacted`` is then null.
+    it is empty for a null or clean text, and ``redacted`` is then null. Repeated
+    rows are scanned one by one; an empty table gives an empty result.
     """
     limit_batches(docs.sparkSession)
     return docs.select(F.struct("*").alias("row"), F.arrow_udf(_scan, FOUND_TYPE)(F.col(text)).alias("found")).select("row", "found.*")
