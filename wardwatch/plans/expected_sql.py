@@ -473,3 +473,29 @@ SELECT a.feed_folder AS feed_a, b.feed_folder AS feed_b,
 FROM landed a JOIN landed b ON a.id = b.id AND a.feed_folder < b.feed_folder
 GROUP BY ALL
 """
+
+
+def spelling(c: str) -> str:
+    """What the spellings of one district have in common."""
+    return f"regexp_replace(lower(regexp_replace(split_part(nfc_normalize({c}), ',', 1), '^{WS}+|{WS}+$', '', 'g')), '^q\\.', 'quận ')"
+
+
+CANONICAL = f"""canonical AS (SELECT spelling, arg_min(name, ordinal) AS canonical_name
+  FROM (SELECT {spelling('name')} AS spelling, name, ordinal FROM district_centroids) WHERE spelling <> '' GROUP BY spelling)"""
+
+RESOLVE_DISTRICTS_SQL = f"""WITH {CANONICAL}
+SELECT district, canonical_name, count(*) AS reports FROM incident_reports LEFT JOIN canonical ON {spelling('district')} = spelling
+GROUP BY district, canonical_name"""
+
+WEEKLY_DISTRICT_REPORT_SQL = f"""WITH base AS ({FLAT_HOTSPOTS_SQL}), {CANONICAL},
+incidents AS (SELECT canonical_name AS name, date_trunc('week', event_time)::DATE AS week, incident_type, severity_weight
+  FROM base JOIN canonical ON {spelling('district_name')} = spelling WHERE event_time IS NOT NULL),
+types AS (SELECT name, week, incident_type, count(*) AS n, sum(severity_weight) AS severity FROM incidents GROUP BY ALL),
+weeks AS (SELECT unnest(range(min(week), max(week) + 1, INTERVAL 7 DAYS))::DATE AS week FROM incidents),
+report AS (SELECT n.name, w.week, CAST(coalesce(sum(t.n), 0) AS BIGINT) AS incidents, CAST(coalesce(sum(t.severity), 0) AS BIGINT) AS total_severity,
+  first(t.incident_type ORDER BY t.severity DESC, t.incident_type) AS worst_type
+  FROM (SELECT DISTINCT name FROM district_centroids) n CROSS JOIN weeks w LEFT JOIN types t ON t.name = n.name AND t.week = w.week GROUP BY n.name, w.week),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY week ORDER BY total_severity DESC) AS INTEGER) AS place FROM report)
+SELECT name AS district_name, strftime(week, '%Y-%m-%d') AS week_start, incidents, total_severity,
+  CASE WHEN incidents > 0 THEN 10.0::DOUBLE * total_severity / incidents END AS security_score, worst_type, place,
+  lag(place) OVER (PARTITION BY name ORDER BY week) AS previous_place FROM ranked"""

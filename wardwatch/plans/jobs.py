@@ -18,7 +18,7 @@ from wardwatch.functions.parsing import cast_confidence as add_score
 from wardwatch.functions.parsing import conform_coordinates as to_decimals
 from wardwatch.functions.parsing import parse_event_timestamp as add_event_time
 from wardwatch.functions.text import cleanse_text as cleanse
-from wardwatch.operators import audit, classifier, display, events, geo, gold, history, inspect, kpi, requests, serving, silver, sketches
+from wardwatch.operators import audit, classifier, display, events, geo, gold, history, inspect, kpi, places, requests, serving, silver, sketches
 from wardwatch.operators.lookups import bounded_broadcast
 from wardwatch.operators.dedup import dedup_incidents as dedup, prepare_reports
 from wardwatch.operators.merge import upsert as upsert_rows
@@ -558,3 +558,18 @@ def event_coverage(spark, folder):
 def incident_history(spark, folder):
     """Every version of each incident with the time for which it was valid."""
     return history.incident_history(_reports(spark, folder))
+
+
+def resolve_districts(spark, folder):
+    """Every spelling of a district in the reports with the name it stands for."""
+    return places.resolve_districts(_reports(spark, folder), load(spark, folder, "district_centroids"))
+
+
+def recover_districts(spark, folder):
+    """The districts that reports without a known one name in their texts."""
+    return places.recover_districts(_reports(spark, folder), load(spark, folder, "district_centroids"))
+
+
+def weekly_district_report(spark, folder):
+    """Each district's incidents, severity and place in the ranking, week by week."""
+    return places.weekly_district_report(_stored_hotspots(spark, folder), load(spark, folder, "district_centroids"))

@@ -386,12 +386,15 @@ def incremental_refresh(
     def publish(month: str, reports: int, silver: str, previous: str | None) -> None:
         gold = build_gold_version(spark, silver, f"{root}/gold")
         index = read_table(spark, f"{gold}/gold_hourly_security_index")
-        n_facts, n_index = read_table(spark, f"{silver}/{FACTS_TABLE}").count(), index.count()
-        changes, n_changes = {INSERTED: n_facts}, n_index
+        n_changes = n_index = index.count()
         if previous:
             changes = merged_changes(spark, f"{silver}/{FACTS_TABLE}")
-            before = read_table(spark, f"{previous}/{MONTH_TABLE}", "json", "gold_root string").first()["gold_root"]
-            n_changes = index_changes(read_table(spark, f"{before}/gold_hourly_security_index"), index).count()
+            before = read_table(spark, f"{previous}/{MONTH_TABLE}", "json", "gold_root string, silver_facts bigint").first()
+            n_facts = before["silver_facts"] + changes[INSERTED]
+            n_changes = index_changes(read_table(spark, f"{before['gold_root']}/gold_hourly_security_index"), index).count()
+        else:
+            n_facts = read_table(spark, f"{silver}/{FACTS_TABLE}").count()
+            changes = {INSERTED: n_facts}
         figures = (month, reports, *(changes.get(c, 0) for c in (INSERTED, REPLACED, UNCHANGED)), n_facts, n_index, n_changes)
         record = spark.createDataFrame([figures], MONTH_FIGURES).withColumn("gold_root", F.lit(gold))
         record.coalesce(1).write.mode("overwrite").json(f"{silver}/{MONTH_TABLE}")
