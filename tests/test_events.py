@@ -9,6 +9,7 @@ import pytest
 from tests.fixtures import reports
 from tests.oracle import data_dir
 from wardwatch.operators.dedup import PREPARED_COLUMNS, dedup_incidents, prepare_reports
+from wardwatch.operators import events
 from wardwatch.operators.events import event_coverage
 from wardwatch.operators.history import incident_history
 from wardwatch.plans.jobs import load
@@ -69,6 +70,18 @@ def test_events_match_a_comparison_of_all_reports(spark, scratch, seed):
     assert found(event_coverage(frame, scratch)) == plain_events(rows)
 
 
+def test_common_phrases_cost_no_comparisons(spark):
+    rng = random.Random(3)
+    opening = "xe tải va chạm tại quận một sáng nay"
+    titles = [f"{opening} {' '.join(f'từ{rng.randrange(10**6)}' for _ in range(9))}" for _ in range(300)]
+    titles.append(titles[0] + " thêm")
+    rows = [("Quận 1", t, datetime(2026, 4, 1), datetime(2026, 4, 1), i) for i, t in enumerate(titles)]
+    frame = spark.createDataFrame(rows, "district string, title string, start timestamp, end timestamp, node bigint")
+    episodes = events.with_phrases(frame)
+    assert [tuple(r) for r in events._candidates(episodes).collect()] == [(300, 0)]
+    assert [tuple(r) for r in events._title_links(episodes).collect()] == [(300, 0)]
+
+
 def test_every_stored_report_is_in_one_event(spark, scratch):
     raw = load(spark, data_dir("odd"), "incident_reports")
     events = event_coverage(raw, scratch).collect()
