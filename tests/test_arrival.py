@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.fixtures import reports, weights
+from tests.fixtures import EDGE_REPORTS, reports, weights
 from wardwatch.operators.requests import parse_bound
 from wardwatch.operators.serving import InvalidParameter
 from wardwatch.operators import serving
@@ -76,3 +76,14 @@ def test_date_bounds_end_with_the_text(spark):
 def test_ad_hoc_sql_reads_stored_tables_by_name(spark, scratch):
     tables.write_table(spark.range(4), f"{scratch}/some_numbers")
     assert tables.query_layer(spark, {"some_numbers": f"{scratch}/some_numbers"}, "SELECT sum(id) AS s FROM some_numbers").first().s == 6
+
+
+def test_only_reports_with_a_later_landing_are_looked_up(spark, scratch):
+    """So few that the reports needn't be shuffled again to mark them."""
+    first, second = (reports(spark, landed_at=datetime(2026, 4, day)) for day in (7, 8))
+    raw = first.unionAll(second.where("id IN ('a1', 'a6')"))
+    layers.store_survivors(spark, raw, f"{scratch}/survivors", "landed_at")
+    assert sorted(r.incident_id for r in spark.read.parquet(f"{scratch}/survivors_latest").collect()) == ["a1", "a6"]
+    stored = spark.read.parquet(f"{scratch}/survivors")
+    assert sorted((r.id, r.landed_at.day) for r in stored.where("superseded").collect()) == [("a1", 7), ("a6", 7)]
+    assert stored.count() == len({r[0] for r in EDGE_REPORTS}) + 2

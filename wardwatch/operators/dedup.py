@@ -40,14 +40,20 @@ def prepare_reports(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def dedup_landings(prepared: DataFrame, landing: str) -> DataFrame:
-    """Keep one row per id and landing, and mark those of which a later landing holds the id.
+    """Keep one row per id and landing; ``landing`` names the landing time."""
+    best = F.row_number().over(Window.partitionBy("id", landing).orderBy(*survivor_order()))
+    return prepared.withColumn("_survivor", best).where(F.col("_survivor") == 1).select(*PREPARED_COLUMNS, landing)
+
 
-    ``landing`` names the landing time. Superseded rows still name sources,
-    categories and places, as they would if each landing were merged alone.
+def mark_superseded(survivors: DataFrame, landing: str, latest: DataFrame) -> DataFrame:
+    """Mark the rows of which a later landing holds the id.
+
+    ``latest`` has the ``latest`` landing of each ``incident_id`` with such rows.
+    They still name sources, categories and places, as they would if each landing
+    were merged alone.
     """
-    best = F.row_number().over(Window.partitionBy("id", landing).orderBy(*survivor_order()))
-    kept = prepared.withColumn("_survivor", best).where(F.col("_survivor") == 1)
-    return kept.select(*PREPARED_COLUMNS, landing, (F.col(landing) < F.max(landing).over(Window.partitionBy("id"))).alias("superseded"))
+    superseded = F.coalesce(F.col(landing) < F.col("latest"), F.lit(False)).alias("superseded")
+    return survivors.join(latest, F.col("id").eqNullSafe(F.col("incident_id")), "left").select(*survivors.columns, superseded)
 
 
 def dedup_incidents(prepared: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def incident_history(raw: DataFrame, landing: str = "landed_at") -> DataFrame:
     A landing leaves one row per id before anything is compared, so the rows of
     an id are as many as the landings that hold it, however often each repeats it.
     """
-    versions = dedup_landings(prepare_reports(raw, (landing,)), landing).drop("superseded")
+    versions = dedup_landings(prepare_reports(raw, (landing,)), landing)
     order = Window.partitionBy("id").orderBy(landing)
     report = F.struct(*PREPARED_COLUMNS)
     changed = versions.withColumn("_before", F.lag(report).over(order)).where(~report.eqNullSafe(F.col("_before"))).drop("_before")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardwatch.operators.audit import quality_audit, quality_audit_by_landing
-from wardwatch.operators.dedup import dedup_incidents, dedup_landings, prepare_reports
+from wardwatch.operators.dedup import dedup_incidents, dedup_landings, mark_superseded, prepare_reports
 from wardwatch.operators.gold import GOLD_KEYS, dim_location, gold_tables, hourly_security_index, index_changes
 from wardwatch.operators.merge import assert_all_unique, upsert
 from wardwatch.operators.silver import SILVER_KEYS, silver_tables
@@ -49,15 +49,14 @@ def silver_in_memory(raw: DataFrame, weights: DataFrame | None) -> dict[str, Dat
     return silver_tables(dedup_incidents(prepare_reports(raw)), weights)
 
 
-def mark_superseded(spark: SparkSession, survivors: DataFrame, landing: str, previous_root: str | None) -> DataFrame:
-    """Also mark rows of which silver already holds a later landing."""
-    ids = survivors.select(F.col("id").alias("incident_id"))
-    known = previous_root and known_keys(spark, f"{previous_root}/{FACTS_TABLE}", ids, SILVER_KEYS[FACTS_TABLE])
-    if known is None:
-        return survivors
-    late = F.coalesce(F.col(landing) < F.col(ORDER), F.lit(False))
-    joined = survivors.join(known, F.col("id").eqNullSafe(F.col("incident_id")), "left")
-    return joined.withColumn("superseded", F.col("superseded") | late).drop(*known.columns)
+def latest_landings(spark: SparkSession, raw: DataFrame, landing: str, previous_root: str | None) -> DataFrame:
+    """The latest landing of each id, in this batch or in silver, that has an earlier one in this batch."""
+    spans = raw.groupBy(F.col("id").alias("incident_id")).agg(F.min(landing).alias("earliest"), F.max(landing).alias("latest"))
+    known = previous_root and known_keys(spark, f"{previous_root}/{FACTS_TABLE}", spans, SILVER_KEYS[FACTS_TABLE])
+    if known is not None:
+        stored = known.select(F.col("incident_id").alias("_id"), ORDER)
+        spans = spans.join(stored, F.col("incident_id").eqNullSafe(F.col("_id")), "left").withColumn("latest", F.greatest("latest", ORDER))
+    return spans.where("earliest < latest").select("incident_id", "latest")
 
 
 def store_survivors(
@@ -71,8 +70,11 @@ def store_survivors(
     repeating the shuffle per table.
     """
     if landing:
+        # Stored first, so Spark knows how few they are and need not shuffle the reports again to mark them.
+        write_table(latest_landings(spark, raw, landing, previous_root), f"{path}_latest")
+        latest = read_table(spark, f"{path}_latest")
         survivors = dedup_landings(prepare_reports(raw, (landing,)), landing)
-        write_table(mark_superseded(spark, survivors, landing, previous_root), path)
+        write_table(mark_superseded(survivors, landing, latest), path)
     else:
         write_table(dedup_incidents(prepare_reports(raw)), path)
     return read_table(spark, path)

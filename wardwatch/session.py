@@ -10,10 +10,12 @@ from pyspark.sql import SparkSession
 # Runtime SQL settings the jobs rely on. Times carry no zone and are treated as
 # wall-clock time, so the session zone must be UTC for parsing and formatting to
 # agree everywhere. Parquet timestamps are written as INT64 micros so range
-# filters on them reach the scan.
+# filters on them reach the scan. Stored tables are mostly text, which zstd packs
+# much smaller than the default.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
