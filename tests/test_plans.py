@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, no Python evaluation, no pairing of all rows."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.oracle import data_dir
@@ -34,6 +36,13 @@ def test_dedup_limits_each_id_before_the_shuffle(spark):
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_dedup_sorts_by_hashed_id_first(spark):
+    plan = _plan(jobs.dedup_incidents(spark, data_dir("sf0.001")))
+    hashed = re.findall(r"xxhash64\(id#\d+, 42\) AS (\w+#\d+L)", plan)
+    first = re.findall(r"Sort \[(\w+#\w+)", plan)
+    assert first and set(first) <= set(hashed)
+
+
 def test_api_time_range_reaches_the_raw_scan(spark):
     plan = _plan(jobs.api_hotspots_range(spark, data_dir("sf0.001")))
     pushed = plan[plan.index("PushedFilters"):].split("]")[0]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.parsing import cast_confidence, conform_coordinates, parse_event_timestamp
@@ -33,6 +33,15 @@ def survivor_order() -> list:
     return [F.col(c).desc_nulls_last() for c in DESCENDING] + [F.col(c).asc_nulls_last() for c in ASCENDING]
 
 
+def _survivor_rank(*groups: str) -> Column:
+    """Rank of a row within its ``groups``, of which the first is text.
+
+    Spark sorts rows by the first eight bytes of the first column and compares
+    whole rows when these are equal. Ids often begin alike, hashes don't.
+    """
+    return F.row_number().over(Window.partitionBy(F.xxhash64(groups[0]), *groups).orderBy(*survivor_order()))
+
+
 def prepare_reports(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Parse, cleanse and cast raw report text into typed report rows."""
     typed = conform_coordinates(cast_confidence(cleanse_text(parse_event_timestamp(raw))))
@@ -41,8 +50,7 @@ def prepare_reports(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 def dedup_landings(prepared: DataFrame, landing: str) -> DataFrame:
     """Keep one row per id and landing; ``landing`` names the landing time."""
-    best = F.row_number().over(Window.partitionBy("id", landing).orderBy(*survivor_order()))
-    return prepared.withColumn("_survivor", best).where(F.col("_survivor") == 1).select(*PREPARED_COLUMNS, landing)
+    return prepared.withColumn("_survivor", _survivor_rank("id", landing)).where(F.col("_survivor") == 1).select(*PREPARED_COLUMNS, landing)
 
 
 def mark_superseded(survivors: DataFrame, landing: str, latest: DataFrame) -> DataFrame:
@@ -62,5 +70,5 @@ def dedup_incidents(prepared: DataFrame) -> DataFrame:
     Spark plans the rank filter as a window group limit, so each map task keeps
     only its best row per id before the shuffle: a hot id costs one row per task.
     """
-    ranked = prepared.withColumn("_survivor", F.row_number().over(Window.partitionBy("id").orderBy(*survivor_order())))
+    ranked = prepared.withColumn("_survivor", _survivor_rank("id"))
     return ranked.where(F.col("_survivor") == 1).select(*PREPARED_COLUMNS)
