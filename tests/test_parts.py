@@ -54,6 +54,22 @@ def test_a_table_kept_as_parts_is_never_read_in_part(spark, scratch):
     assert tables.query_layer(spark, {"merged": f"{scratch}/new"}, "SELECT count(*) AS n FROM merged").first().n == 1
 
 
+def test_older_rows_are_not_shuffled_when_few_were_replaced(spark, scratch):
+    tables.write_table(spark.range(20_000).selectExpr("sha1(string(id)) AS k", "id AS v"), f"{scratch}/old")
+    # Many new keys and few replaced ones: only the latter matter to readers.
+    rows = spark.range(19_990, 40_000).selectExpr("sha1(string(id)) AS k", "-id AS v")
+    parts.merge_part(rows, ["k"], f"{scratch}/new", f"{scratch}/old")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        merged = tables.read_table(spark, f"{scratch}/new")
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert merged.count() == 40_000 and merged.where("v < 0").count() == 20_010
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 MARCH, APRIL, MAY = (datetime(2026, month, 7) for month in (3, 4, 5))
 MOVED = [("a3", "6/4/2026 10:00", "feed_a", "Crime", "TP.HCM", "Quận 10", "1.0", None, None)]
 

@@ -53,7 +53,8 @@ def dim_incident_categories(survivors: DataFrame, weights: DataFrame | None = No
 
 def dim_administrative_units(survivors: DataFrame) -> DataFrame:
     """Distinct union of city units and city-district units."""
-    places = survivors.select("city", "district")
+    # Keys are hashed once per place, not once per report.
+    places = survivors.select("city", "district").distinct()
     cities = places.select(
         name_key(F.col("city")).alias("unit_id"),
         F.col("city").alias("unit_name"),

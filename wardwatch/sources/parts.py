@@ -3,8 +3,8 @@
 A merge stores its rows as a new part, with the list of their keys, and notes
 under the table's path which parts make up the table now. Readers take the
 newest row of each key: the keys that later parts replaced are few beside all
-rows, so they are usually sent to the tasks that scan the older parts, and these
-are not shuffled.
+rows. They are stored by themselves, so Spark knows their size, sends them to the
+tasks that scan the older parts, and does not shuffle these.
 
 Keys are stored apart from the rows, with a digest of each row. A merge looks its
 keys up there and never reads the older rows. Now and then the newer parts are
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INSERTED, REPLACED, UNCHANGED = "inserted", "replaced", "unchanged"
-MANIFEST_SCHEMA = "number int, rows_path string, keys_path string, n bigint"
+MANIFEST_SCHEMA = "number int, rows_path string, keys_path string, n bigint, replaced_path string"
 #: A table with more parts than this has its newer parts put together.
 MAX_PARTS = 8
 #: Columns of the key tables besides the keys.
@@ -34,6 +34,8 @@ class Part(NamedTuple):
     rows_path: str
     keys_path: str
     n: int
+    #: Those of its keys that earlier parts hold too; None in tables stored without such a list.
+    replaced_path: str | None = None
 
 
 def manifest(spark: SparkSession, path: str) -> list[Part]:
@@ -67,12 +69,30 @@ def _key_columns(spark: SparkSession, parts: list[Part]) -> list[str]:
 
 def _current(spark: SparkSession, parts: list[Part], since: int = 0) -> DataFrame:
     """The newest row of each key, of those stored in part ``since`` or later."""
-    rows = reduce(DataFrame.unionByName, (spark.read.parquet(p.rows_path).withColumn(_PART, F.lit(p.number)) for p in parts if p.number >= since))
-    if len(parts) == 1:
-        return rows.drop(_PART)
+    *older, last = (p for p in parts if p.number >= since)
+    newest = spark.read.parquet(last.rows_path)
+    if not older:
+        return newest
     keys = _key_columns(spark, parts)
-    later = _keys(spark, parts[1:]).where(F.col(CHANGE) != INSERTED).groupBy(*keys).agg(F.max(_PART).alias(_LAST))
-    return rows.join(_renamed(later, keys), _equal(keys) & (F.col(_PART) < F.col(_LAST)), "left_anti").drop(_PART)
+    rows = reduce(DataFrame.unionByName, (spark.read.parquet(p.rows_path).withColumn(_PART, F.lit(p.number)) for p in older))
+    later = reduce(DataFrame.unionByName, (_replaced(spark, p, keys).withColumn(_LAST, F.lit(p.number)) for p in [*older[1:], last]))
+    kept = rows.join(_renamed(later, keys), _equal(keys) & (F.col(_PART) < F.col(_LAST)), "left_anti")
+    return kept.drop(_PART).unionByName(newest)
+
+
+def _replaced(spark: SparkSession, part: Part, keys: list[str]) -> DataFrame:
+    """Keys of the part that earlier parts hold too."""
+    if part.replaced_path:
+        return spark.read.parquet(part.replaced_path)
+    return spark.read.parquet(part.keys_path).where(F.col(CHANGE) != INSERTED).select(*keys)
+
+
+def _stored_part(spark: SparkSession, number: int, rows_path: str, keys_path: str, keys: list[str]) -> Part:
+    """The part with these rows and keys, once the keys it replaces are stored beside them."""
+    part = Part(number, rows_path, keys_path, spark.read.parquet(keys_path).count())
+    replaced_path = f"{keys_path}_replaced"
+    _replaced(spark, part, keys).write.mode("overwrite").parquet(replaced_path)
+    return part._replace(replaced_path=replaced_path)
 
 
 def read_parts(spark: SparkSession, path: str) -> DataFrame | None:
@@ -115,8 +135,7 @@ def _put_together(spark: SparkSession, parts: list[Part], path: str) -> list[Par
     # A key inserted by any of them is not in the parts before.
     newest = _keys(spark, merged).groupBy(*keys).agg(F.max(F.struct(_PART, DIGEST, ORDER)).alias("newest"), F.max(F.col(CHANGE) == INSERTED).alias("new"))
     newest.select(*keys, f"newest.{DIGEST}", f"newest.{ORDER}", F.when(F.col("new"), INSERTED).otherwise(REPLACED).alias(CHANGE)).write.mode("overwrite").parquet(f"{path}/_merged_keys")
-    n = spark.read.parquet(f"{path}/_merged_keys").count()
-    return [*parts[:first], Part(merged[-1].number, f"{path}/_merged_rows", f"{path}/_merged_keys", n)]
+    return [*parts[:first], _stored_part(spark, merged[-1].number, f"{path}/_merged_rows", f"{path}/_merged_keys", keys)]
 
 
 def merge_part(rows: DataFrame, keys: list[str], path: str, previous: str | None, order: str | None = None, max_parts: int = MAX_PARTS) -> None:
@@ -137,16 +156,22 @@ def merge_part(rows: DataFrame, keys: list[str], path: str, previous: str | None
         base.select(*keys, _digest(columns), F.lit(None).cast("timestamp_ntz").alias(ORDER), F.lit(INSERTED).alias(CHANGE)).write.mode("overwrite").parquet(f"{path}/_base_keys")
         parts = [Part(0, previous, f"{path}/_base_keys", base.count())]
     rows.select(*columns).write.mode("overwrite").parquet(f"{path}/_rows")
+    number = parts[-1].number + 1 if parts else 0
     new = rows.select(*keys, _digest(columns), ordered)
     if parts:
-        known = _renamed(_known(spark, parts, rows, keys), [*keys, DIGEST]).drop(ORDER).withColumn("_found", F.lit(True))
-        change = F.when(F.col("_found").isNull(), INSERTED).when(F.col(DIGEST) == F.col(f"{DIGEST}_"), UNCHANGED).otherwise(REPLACED)
-        new = new.join(known, _equal(keys), "left").withColumn(CHANGE, change).select(*keys, DIGEST, ORDER, CHANGE)
+        # Grouping puts NULL keys together and shuffles each key once, where null-safe joins would do so several times.
+        both = _keys(spark, parts).drop(CHANGE).unionByName(new.withColumn(_PART, F.lit(number)))
+        is_new = F.col(_PART) == number
+        known = F.when(~is_new, F.col(_PART))
+        found = both.groupBy(*keys).agg(
+            F.max_by(DIGEST, _PART).alias(DIGEST), F.max_by(ORDER, _PART).alias(ORDER), F.max(_PART).alias(_PART), F.max_by(DIGEST, known).alias("_known")
+        )
+        change = F.when(F.col("_known").isNull(), INSERTED).when(F.col(DIGEST) == F.col("_known"), UNCHANGED).otherwise(REPLACED)
+        new = found.where(is_new).select(*keys, DIGEST, ORDER, change.alias(CHANGE))
     else:
         new = new.withColumn(CHANGE, F.lit(INSERTED))
     new.write.mode("overwrite").parquet(f"{path}/_keys")
-    number = parts[-1].number + 1 if parts else 0
-    parts.append(Part(number, f"{path}/_rows", f"{path}/_keys", spark.read.parquet(f"{path}/_keys").count()))
+    parts.append(_stored_part(spark, number, f"{path}/_rows", f"{path}/_keys", keys))
     if len(parts) > max_parts:
         parts = _put_together(spark, parts, path)
     spark.createDataFrame(parts, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{path}/_parts")
