@@ -87,3 +87,21 @@ def test_only_reports_with_a_later_landing_are_looked_up(spark, scratch):
     stored = spark.read.parquet(f"{scratch}/survivors")
     assert sorted((r.id, r.landed_at.day) for r in stored.where("superseded").collect()) == [("a1", 7), ("a6", 7)]
     assert stored.count() == len({r[0] for r in EDGE_REPORTS}) + 2
+
+
+def test_only_reports_with_a_repeated_id_are_compared(spark, scratch, monkeypatch):
+    unnamed = [(None, *row[1:]) for row in EDGE_REPORTS[:2]]
+    raw = reports(spark, [*EDGE_REPORTS, *unnamed])
+    compared, dedup = [], layers.dedup_incidents
+    expected = sorted(map(str, dedup(layers.prepare_reports(raw)).collect()))
+
+    def recorded(prepared):
+        compared.append(sorted(str(r.id) for r in prepared.select("id").collect()))
+        return dedup(prepared)
+
+    monkeypatch.setattr(layers, "dedup_incidents", recorded)
+    assert sorted(map(str, layers.store_survivors(spark, raw, f"{scratch}/few").collect())) == expected
+    # With too many repeated ids to send around, all reports are compared.
+    monkeypatch.setattr(layers, "MAX_REPEATED_IDS", 1)
+    assert sorted(map(str, layers.store_survivors(spark, raw, f"{scratch}/many").collect())) == expected
+    assert compared[0] == ["None", "None", "a2", "a2"] and len(compared[1]) == 12

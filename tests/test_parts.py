@@ -140,3 +140,14 @@ def test_every_landing_of_a_micro_batch_has_its_own_audit(spark, scratch):
     silver = ingest.ingest(spark, f"{scratch}/in", f"{scratch}/out", weights(spark))
     audits = spark.read.json(f"{silver}/{layers.AUDIT_TABLE}").collect()
     assert sorted((a.landed_at[:10], a.total_processed, a.duplicates_dropped) for a in audits) == [("2026-03-07", 10, 1), ("2026-04-07", 1, 0)]
+
+
+def test_streamed_index_counts_places_that_share_a_key_as_gold_does(spark, scratch):
+    # District 'C' of 'A-B' and district 'B-C' of 'A' have one key; the second lands later.
+    for landed_at, name, city, district in ((MARCH, "c1", "A-B", "C"), (APRIL, "c2", "A", "B-C")):
+        rows = [(name, "5/3/2026 8:00", "feed_a", "Fire", city, district, "0.5", None, None)]
+        reports(spark, rows, landed_at).coalesce(1).write.parquet(f"{scratch}/in/landing={landed_at:%Y%m%d}")
+    silver = ingest.ingest(spark, f"{scratch}/in", f"{scratch}/out", weights(spark), keep_index=True, files_per_batch=1)
+    index = ingest.stored_index(spark, f"{scratch}/out")
+    assert {r.district_name: r.total_incidents for r in index.collect()} == {"C": 2, "B-C": 2}
+    assert rows_of(index) == rows_of(layers.build_gold(spark, silver, f"{scratch}/gold"))

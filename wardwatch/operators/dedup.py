@@ -48,6 +48,16 @@ def prepare_reports(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return typed.select(*PREPARED_COLUMNS, *extra)
 
 
+def split_repeated(raw: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reports whose id is not one of the ``repeated`` ones, and the others.
+
+    Only the others have to be sorted and compared to remove duplicates.
+    """
+    ids = F.broadcast(repeated.select(F.col("incident_id").alias("_repeated")))
+    same = F.col("id").eqNullSafe(F.col("_repeated"))
+    return raw.join(ids, same, "left_anti"), raw.join(ids, same, "left_semi")
+
+
 def dedup_landings(prepared: DataFrame, landing: str) -> DataFrame:
     """Keep one row per id and landing; ``landing`` names the landing time."""
     return prepared.withColumn("_survivor", _survivor_rank("id", landing)).where(F.col("_survivor") == 1).select(*PREPARED_COLUMNS, landing)

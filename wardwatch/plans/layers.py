@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardwatch.operators.audit import quality_audit, quality_audit_by_landing
-from wardwatch.operators.dedup import dedup_incidents, dedup_landings, mark_superseded, prepare_reports
+from wardwatch.operators.dedup import dedup_incidents, dedup_landings, mark_superseded, prepare_reports, split_repeated
 from wardwatch.operators.gold import GOLD_KEYS, dim_location, gold_tables, hourly_security_index, index_changes
 from wardwatch.operators.merge import assert_all_unique, upsert
 from wardwatch.operators.silver import SILVER_KEYS, silver_tables
@@ -38,6 +38,8 @@ GOLD_TABLES = list(GOLD_KEYS)
 AUDIT_TABLE = "quality_audit_log"
 SURVIVORS_TABLE = "_survivors"
 FACTS_TABLE = "fact_extracted_incidents"
+#: More repeated ids than this are not sent to every task.
+MAX_REPEATED_IDS = 1_000_000
 
 
 def silver_in_memory(raw: DataFrame, weights: DataFrame | None) -> dict[str, DataFrame]:
@@ -49,14 +51,29 @@ def silver_in_memory(raw: DataFrame, weights: DataFrame | None) -> dict[str, Dat
     return silver_tables(dedup_incidents(prepare_reports(raw)), weights)
 
 
-def latest_landings(spark: SparkSession, raw: DataFrame, landing: str, previous_root: str | None) -> DataFrame:
-    """The latest landing of each id, in this batch or in silver, that has an earlier one in this batch."""
-    spans = raw.groupBy(F.col("id").alias("incident_id")).agg(F.min(landing).alias("earliest"), F.max(landing).alias("latest"))
-    known = previous_root and known_keys(spark, f"{previous_root}/{FACTS_TABLE}", spans, SILVER_KEYS[FACTS_TABLE])
+def repeated_ids(raw: DataFrame, landing: str | None = None, known: DataFrame | None = None) -> DataFrame:
+    """The ids that several reports of this batch hold.
+
+    With ``landing``, also those ``known`` to silver from a later landing, each with its earliest and latest landing.
+    """
+    reports = raw.groupBy(F.col("id").alias("incident_id"))
+    if landing is None:
+        return reports.agg(F.count("*").alias("n")).where("n > 1").select("incident_id")
+    spans = reports.agg(F.count("*").alias("n"), F.min(landing).alias("earliest"), F.max(landing).alias("latest"))
     if known is not None:
         stored = known.select(F.col("incident_id").alias("_id"), ORDER)
         spans = spans.join(stored, F.col("incident_id").eqNullSafe(F.col("_id")), "left").withColumn("latest", F.greatest("latest", ORDER))
-    return spans.where("earliest < latest").select("incident_id", "latest")
+    return spans.where("n > 1 OR earliest < latest").select("incident_id", "earliest", "latest")
+
+
+def store_known(spark: SparkSession, raw: DataFrame, path: str, previous_root: str | None) -> DataFrame | None:
+    """Store at ``path`` which ids of this batch silver holds already; None if its facts aren't kept as parts."""
+    ids = raw.select(F.col("id").alias("incident_id"))
+    known = previous_root and known_keys(spark, f"{previous_root}/{FACTS_TABLE}", ids, SILVER_KEYS[FACTS_TABLE])
+    if not known:
+        return None
+    write_table(known, path)
+    return read_table(spark, path)
 
 
 def store_survivors(
@@ -64,19 +81,26 @@ def store_survivors(
 ) -> DataFrame:
     """Deduplicate once, store the surviving rows at ``path`` and scan them back.
 
-    The dedup is the widest shuffle of the silver build; storing its result
-    cuts the lineage so the four silver tables (and everything built on them)
-    read the stored rows, pruned to the columns each needs, instead of
-    repeating the shuffle per table.
+    Storing the result cuts the lineage so the four silver tables (and everything
+    built on them) read the stored rows, pruned to the columns each needs, instead
+    of repeating the dedup per table.
+
+    The repeated ids are stored first. Unless they are very many, all tasks get
+    them, and only reports with such an id are shuffled and sorted.
     """
+    known = store_known(spark, raw, f"{path}_known", previous_root) if landing else None
+    write_table(repeated_ids(raw, landing, known), f"{path}_repeated")
+    repeated = read_table(spark, f"{path}_repeated")
+    once, several = split_repeated(raw, repeated) if repeated.count() <= MAX_REPEATED_IDS else (None, raw)
     if landing:
-        # Stored first, so Spark knows how few they are and need not shuffle the reports again to mark them.
-        write_table(latest_landings(spark, raw, landing, previous_root), f"{path}_latest")
-        latest = read_table(spark, f"{path}_latest")
-        survivors = dedup_landings(prepare_reports(raw, (landing,)), landing)
-        write_table(mark_superseded(survivors, landing, latest), path)
+        write_table(repeated.where("earliest < latest").select("incident_id", "latest"), f"{path}_latest")
+        survivors = dedup_landings(prepare_reports(several, (landing,)), landing)
+        survivors = mark_superseded(survivors, landing, read_table(spark, f"{path}_latest"))
+        single = once and prepare_reports(once, (landing,)).withColumn("superseded", F.lit(False))
     else:
-        write_table(dedup_incidents(prepare_reports(raw)), path)
+        survivors = dedup_incidents(prepare_reports(several))
+        single = once and prepare_reports(once)
+    write_table(single.unionByName(survivors) if single else survivors, path)
     return read_table(spark, path)
 
 
@@ -146,7 +170,9 @@ def merge_staged_batch(
     if stored[FACTS_TABLE] or newest_first:
         del merged[FACTS_TABLE]
         target, previous = (f"{root}/{FACTS_TABLE}" for root in (target_root, previous_root))
-        writes.append(lambda: merge_part(batch[FACTS_TABLE], SILVER_KEYS[FACTS_TABLE], target, previous if stored[FACTS_TABLE] else None, newest_first))
+        previous = previous if stored[FACTS_TABLE] else None
+        known = read_table_if_exists(spark, f"{target_root}/{SURVIVORS_TABLE}_known") if previous and newest_first else None
+        writes.append(lambda: merge_part(batch[FACTS_TABLE], SILVER_KEYS[FACTS_TABLE], target, previous, newest_first, known=known))
     # The batch tables are one row per key by construction; the check runs
     # beside the writes and still fails the build (a caller commits a batch
     # only after this returns).

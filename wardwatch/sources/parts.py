@@ -116,7 +116,9 @@ def known_keys(spark: SparkSession, path: str, wanted: DataFrame, keys: list[str
 
 
 def _known(spark: SparkSession, parts: list[Part], wanted: DataFrame, keys: list[str]) -> DataFrame:
-    found = _keys(spark, parts).join(_renamed(wanted.select(*keys), keys), _equal(keys), "left_semi")
+    # Keys often begin alike. Spark sorts by the first column's first bytes, so a hash of the keys comes first.
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*(f"{k}_" for k in keys))
+    found = _keys(spark, parts).join(_renamed(wanted.select(*keys), keys), same_hash & _equal(keys), "left_semi")
     return found.groupBy(*keys).agg(F.max(F.struct(_PART, DIGEST, ORDER)).alias("newest")).select(*keys, f"newest.{DIGEST}", f"newest.{ORDER}")
 
 
@@ -138,14 +140,27 @@ def _put_together(spark: SparkSession, parts: list[Part], path: str) -> list[Par
     return [*parts[:first], _stored_part(spark, merged[-1].number, f"{path}/_merged_rows", f"{path}/_merged_keys", keys)]
 
 
-def merge_part(rows: DataFrame, keys: list[str], path: str, previous: str | None, order: str | None = None, max_parts: int = MAX_PARTS) -> None:
+def _change(digest_before: Column) -> Column:
+    return F.when(digest_before.isNull(), INSERTED).when(F.col(DIGEST) == digest_before, UNCHANGED).otherwise(REPLACED).alias(CHANGE)
+
+
+def merge_part(
+    rows: DataFrame,
+    keys: list[str],
+    path: str,
+    previous: str | None,
+    order: str | None = None,
+    max_parts: int = MAX_PARTS,
+    known: DataFrame | None = None,
+) -> None:
     """Store at ``path`` the table at ``previous`` with ``rows`` merged in by their ``keys``.
 
     A row whose key is there replaces the old one whole, others are added, NULL
     keys being equal. Only ``rows`` and keys are written; the new table refers to
     the parts of the previous one, which must stay. ``previous`` may also be a
     plain Parquet table with one row per key, or None. ``order`` names a column
-    that is kept with the keys instead of the rows.
+    that is kept with the keys instead of the rows. ``known`` is what ``known_keys``
+    found in the previous table for the keys of ``rows``, if they were looked up before.
     """
     spark = rows.sparkSession
     parts = manifest(spark, previous) if previous else []
@@ -158,16 +173,18 @@ def merge_part(rows: DataFrame, keys: list[str], path: str, previous: str | None
     rows.select(*columns).write.mode("overwrite").parquet(f"{path}/_rows")
     number = parts[-1].number + 1 if parts else 0
     new = rows.select(*keys, _digest(columns), ordered)
-    if parts:
+    if parts and known is not None:
+        before = _renamed(known.select(*keys, F.col(DIGEST).alias("_known")), keys)
+        new = new.join(before, _equal(keys), "left").select(*keys, DIGEST, ORDER, _change(F.col("_known")))
+    elif parts:
         # Grouping puts NULL keys together and shuffles each key once, where null-safe joins would do so several times.
         both = _keys(spark, parts).drop(CHANGE).unionByName(new.withColumn(_PART, F.lit(number)))
         is_new = F.col(_PART) == number
-        known = F.when(~is_new, F.col(_PART))
+        earlier = F.when(~is_new, F.col(_PART))
         found = both.groupBy(*keys).agg(
-            F.max_by(DIGEST, _PART).alias(DIGEST), F.max_by(ORDER, _PART).alias(ORDER), F.max(_PART).alias(_PART), F.max_by(DIGEST, known).alias("_known")
+            F.max_by(DIGEST, _PART).alias(DIGEST), F.max_by(ORDER, _PART).alias(ORDER), F.max(_PART).alias(_PART), F.max_by(DIGEST, earlier).alias("_known")
         )
-        change = F.when(F.col("_known").isNull(), INSERTED).when(F.col(DIGEST) == F.col("_known"), UNCHANGED).otherwise(REPLACED)
-        new = found.where(is_new).select(*keys, DIGEST, ORDER, change.alias(CHANGE))
+        new = found.where(is_new).select(*keys, DIGEST, ORDER, _change(F.col("_known")))
     else:
         new = new.withColumn(CHANGE, F.lit(INSERTED))
     new.write.mode("overwrite").parquet(f"{path}/_keys")
@@ -177,6 +194,17 @@ def merge_part(rows: DataFrame, keys: list[str], path: str, previous: str | None
     spark.createDataFrame(parts, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{path}/_parts")
 
 
+def merged_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that the merge that made the table at ``path`` brought."""
+    return spark.read.parquet(f"{path}/_rows")
+
+
+def rows_replaced(spark: SparkSession, path: str, previous: DataFrame) -> DataFrame:
+    """The rows of the ``previous`` table whose keys the merge that made the table at ``path`` brought again."""
+    replaced = spark.read.parquet(f"{path}/_keys_replaced")
+    return previous.join(_renamed(replaced, replaced.columns), _equal(replaced.columns), "left_semi")
+
+
 def merged_changes(spark: SparkSession, path: str) -> dict[str, int]:
     """How many rows the merge that made the table at ``path`` inserted, replaced and left unchanged."""
     counts = spark.read.parquet(f"{path}/_keys").groupBy(CHANGE).count().collect()

@@ -21,18 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardwatch.functions.labels import status_label
-from wardwatch.operators.gold import HOUR_FORMAT, SCORE_PER_WEIGHT, dim_location, flat_hotspots
-from wardwatch.operators.silver import silver_tables
+from wardwatch.operators.gold import HOUR_FORMAT, SCORE_PER_WEIGHT, dim_location
 from wardwatch.plans.layers import (
-    SILVER_TABLES,
-    SURVIVORS_TABLE,
+    FACTS_TABLE,
     build_silver,
     commit_batch,
     committed_batches,
-    read_layer,
 )
 from wardwatch.session import configure_session
 from wardwatch.sources.bronze import REPORT_FIELDS
+from wardwatch.sources.parts import merged_rows, rows_replaced
 from wardwatch.sources.tables import read_table, read_table_if_exists, write_table
 
 # Landed report rows: the report fields as text plus feed and landing time.
@@ -45,7 +43,8 @@ LANDED_SCHEMA = T.StructType(
 )
 
 INDEX_TABLE = "gold_hourly_security_index"
-INDEX_STATE = "index_state"
+INDEX_STATE = "index_counts"
+STATE_KEYS = ("district_unit_id", "category_id")
 LANDING_COLUMN = "landed_at"
 # Landed files taken per micro-batch; a file holds one landing whole.
 FILES_PER_BATCH = 128
@@ -78,25 +77,23 @@ def latest_silver(spark: SparkSession, root: str, before: int | None = None) ->
     return done[max(eligible)] if eligible else None
 
 
-def _contributions(facts: DataFrame, silver: dict[str, DataFrame], sign: int) -> DataFrame:
-    """Signed numbers of ``facts`` per hour, district and incident type."""
-    hotspots = flat_hotspots(
-        facts, silver["dim_incident_categories"], dim_location(silver["dim_administrative_units"])
-    )
-    hour = F.date_format("event_time", HOUR_FORMAT).alias("calculation_hour")
-    return hotspots.groupBy(hour, "district_name", "incident_type").agg((F.count(F.lit(1)) * F.lit(sign)).alias("incidents"))
+def _contributions(facts: DataFrame, sign: int) -> DataFrame:
+    """Signed numbers of ``facts`` per hour, place and category."""
+    hour = F.date_format("event_timestamp", HOUR_FORMAT).alias("calculation_hour")
+    return facts.groupBy(hour, *STATE_KEYS).agg((F.count(F.lit(1)) * F.lit(sign)).alias("incidents"))
 
 
 def _fold(parts: list[DataFrame]) -> DataFrame:
     stacked = reduce(DataFrame.unionByName, parts)
-    counts = stacked.groupBy("calculation_hour", "district_name", "incident_type").agg(F.sum("incidents").cast("bigint").alias("incidents"))
+    counts = stacked.groupBy("calculation_hour", *STATE_KEYS).agg(F.sum("incidents").cast("bigint").alias("incidents"))
     return counts.where(F.col("incidents") > F.lit(0))
 
 
-def index_from_state(state: DataFrame, categories: DataFrame) -> DataFrame:
-    """The hourly index from the number of incidents per type, by the types' weights as they are now."""
+def index_from_state(state: DataFrame, categories: DataFrame, locations: DataFrame) -> DataFrame:
+    """The hourly index from the number of incidents per place and category, by names and weights as they are now."""
     weight = F.col("severity_weight")
-    weighed = state.join(categories.select(F.col("category_name").alias("incident_type"), weight), "incident_type")
+    places = locations.select(F.col("location_key").alias("district_unit_id"), "district_name")
+    weighed = state.join(categories.select("category_id", weight), "category_id").join(places, "district_unit_id")
     counts = weighed.groupBy("calculation_hour", "district_name").agg(
         F.sum("incidents").alias("total_incidents"),
         F.sum(F.col("incidents") * weight).alias("weight_sum"),
@@ -106,33 +103,22 @@ def index_from_state(state: DataFrame, categories: DataFrame) -> DataFrame:
     return counts.select("calculation_hour", "district_name", "total_incidents", score.alias("security_score"), status_label(score).alias("status_label"))
 
 
-def update_index_state(
-    spark: SparkSession,
-    batch_silver: dict[str, DataFrame],
-    previous_root: str | None,
-    target_root: str,
-) -> DataFrame:
-    """Fold one micro-batch into the index state and store it under ``target_root``.
-
-    The delta is the batch's facts minus the previous versions they replace
-    (found by a null-safe semi join of the previous facts with the batch's
-    ids), each placed with the dimensions of its own silver version. Only the
-    batch and the replaced rows are joined to dimensions; the state itself is
-    one row per hour, district and incident type, so that a changed weight also
-    counts for incidents stored before.
+def update_index_state(spark: SparkSession, previous_root: str | None, target_root: str) -> DataFrame:
+    """Fold the micro-batch merged into ``target_root`` into the index state and store it there.
+
+    The delta is the batch's facts minus the previous versions they replace,
+    whose keys the merge has stored. The state is one row per hour, place and
+    category, by their keys: no fact is joined to a dimension, and a changed
+    weight also counts for incidents stored before.
     """
-    batch_facts = batch_silver["fact_extracted_incidents"]
-    parts = [_contributions(batch_facts, batch_silver, 1)]
+    facts = f"{target_root}/{FACTS_TABLE}"
+    parts = [_contributions(merged_rows(spark, facts), 1)]
     if previous_root is not None:
-        previous = read_layer(spark, previous_root, SILVER_TABLES)
-        ids = batch_facts.select(F.col("incident_id").alias("_id"))
-        replaced = previous["fact_extracted_incidents"].join(
-            ids, F.col("incident_id").eqNullSafe(F.col("_id")), "left_semi"
-        )
-        parts.append(_contributions(replaced, previous, -1))
+        previous = read_table(spark, f"{previous_root}/{FACTS_TABLE}")
+        parts.append(_contributions(rows_replaced(spark, facts, previous), -1))
         state = read_table_if_exists(spark, f"{previous_root}/{INDEX_STATE}")
         # A silver folder merged without the index starts the state from its facts.
-        parts.append(state if state is not None else _contributions(previous["fact_extracted_incidents"], previous, 1))
+        parts.append(state if state is not None else _contributions(previous, 1))
     write_table(_fold(parts), f"{target_root}/{INDEX_STATE}")
     return read_table(spark, f"{target_root}/{INDEX_STATE}")
 
@@ -154,9 +140,9 @@ def merge_micro_batch(
     build_silver(spark, batch, weights, target, previous, newest_first=LANDING_COLUMN)
     if keep_index:
         # The index reflects silver as it now stands. Committing the batch replaces the stored index.
-        batch_silver = silver_tables(read_table(spark, f"{target}/{SURVIVORS_TABLE}"), weights)
-        state = update_index_state(spark, batch_silver, previous, target)
-        write_table(index_from_state(state, read_table(spark, f"{target}/dim_incident_categories")), f"{target}/{INDEX_TABLE}")
+        state = update_index_state(spark, previous, target)
+        locations = dim_location(read_table(spark, f"{target}/dim_administrative_units"))
+        write_table(index_from_state(state, read_table(spark, f"{target}/dim_incident_categories"), locations), f"{target}/{INDEX_TABLE}")
     commit_batch(spark, root, f"{batch_id:09d}", target)
     return target
 
