@@ -92,16 +92,19 @@ def test_only_reports_with_a_later_landing_are_looked_up(spark, scratch):
 def test_only_reports_with_a_repeated_id_are_compared(spark, scratch, monkeypatch):
     unnamed = [(None, *row[1:]) for row in EDGE_REPORTS[:2]]
     raw = reports(spark, [*EDGE_REPORTS, *unnamed])
-    compared, dedup = [], layers.dedup_incidents
-    expected = sorted(map(str, dedup(layers.prepare_reports(raw)).collect()))
+    compared, dedup = [], layers.dedup_landings
+    expected = sorted(map(str, layers.dedup_incidents(layers.prepare_reports(raw)).collect()))
 
-    def recorded(prepared):
+    def recorded(prepared, landing):
         compared.append(sorted(str(r.id) for r in prepared.select("id").collect()))
-        return dedup(prepared)
+        return dedup(prepared, landing)
 
-    monkeypatch.setattr(layers, "dedup_incidents", recorded)
-    assert sorted(map(str, layers.store_survivors(spark, raw, f"{scratch}/few").collect())) == expected
+    def survivors(path):
+        return sorted(map(str, layers.store_survivors(spark, raw, path, "landed_at").drop("landed_at", "superseded").collect()))
+
+    monkeypatch.setattr(layers, "dedup_landings", recorded)
+    assert survivors(f"{scratch}/few") == expected
     # With too many repeated ids to send around, all reports are compared.
     monkeypatch.setattr(layers, "MAX_REPEATED_IDS", 1)
-    assert sorted(map(str, layers.store_survivors(spark, raw, f"{scratch}/many").collect())) == expected
+    assert survivors(f"{scratch}/many") == expected
     assert compared[0] == ["None", "None", "a2", "a2"] and len(compared[1]) == 12

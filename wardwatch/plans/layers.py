@@ -51,15 +51,9 @@ def silver_in_memory(raw: DataFrame, weights: DataFrame | None) -> dict[str, Dat
     return silver_tables(dedup_incidents(prepare_reports(raw)), weights)
 
 
-def repeated_ids(raw: DataFrame, landing: str | None = None, known: DataFrame | None = None) -> DataFrame:
-    """The ids that several reports of this batch hold.
-
-    With ``landing``, also those ``known`` to silver from a later landing, each with its earliest and latest landing.
-    """
-    reports = raw.groupBy(F.col("id").alias("incident_id"))
-    if landing is None:
-        return reports.agg(F.count("*").alias("n")).where("n > 1").select("incident_id")
-    spans = reports.agg(F.count("*").alias("n"), F.min(landing).alias("earliest"), F.max(landing).alias("latest"))
+def repeated_ids(raw: DataFrame, landing: str, known: DataFrame | None = None) -> DataFrame:
+    """The ids that several reports of this batch hold or that are ``known`` from a later landing, with their earliest and latest landing."""
+    spans = raw.groupBy(F.col("id").alias("incident_id")).agg(F.count("*").alias("n"), F.min(landing).alias("earliest"), F.max(landing).alias("latest"))
     if known is not None:
         stored = known.select(F.col("incident_id").alias("_id"), ORDER)
         spans = spans.join(stored, F.col("incident_id").eqNullSafe(F.col("_id")), "left").withColumn("latest", F.greatest("latest", ORDER))
@@ -85,22 +79,24 @@ def store_survivors(
     built on them) read the stored rows, pruned to the columns each needs, instead
     of repeating the dedup per table.
 
-    The repeated ids are stored first. Unless they are very many, all tasks get
-    them, and only reports with such an id are shuffled and sorted.
+    With ``landing``, the repeated ids are stored first. Unless they are very many,
+    all tasks get them, and only reports with such an id are shuffled and sorted.
+    That reads the batch twice, so it is left out for a month of a larger table,
+    where each reading may scan the whole table.
     """
-    known = store_known(spark, raw, f"{path}_known", previous_root) if landing else None
+    if landing is None:
+        write_table(dedup_incidents(prepare_reports(raw)), path)
+        return read_table(spark, path)
+    known = store_known(spark, raw, f"{path}_known", previous_root)
     write_table(repeated_ids(raw, landing, known), f"{path}_repeated")
     repeated = read_table(spark, f"{path}_repeated")
     once, several = split_repeated(raw, repeated) if repeated.count() <= MAX_REPEATED_IDS else (None, raw)
-    if landing:
-        write_table(repeated.where("earliest < latest").select("incident_id", "latest"), f"{path}_latest")
-        survivors = dedup_landings(prepare_reports(several, (landing,)), landing)
-        survivors = mark_superseded(survivors, landing, read_table(spark, f"{path}_latest"))
-        single = once and prepare_reports(once, (landing,)).withColumn("superseded", F.lit(False))
-    else:
-        survivors = dedup_incidents(prepare_reports(several))
-        single = once and prepare_reports(once)
-    write_table(single.unionByName(survivors) if single else survivors, path)
+    write_table(repeated.where("earliest < latest").select("incident_id", "latest"), f"{path}_latest")
+    survivors = dedup_landings(prepare_reports(several, (landing,)), landing)
+    survivors = mark_superseded(survivors, landing, read_table(spark, f"{path}_latest"))
+    if once:
+        survivors = prepare_reports(once, (landing,)).withColumn("superseded", F.lit(False)).unionByName(survivors)
+    write_table(survivors, path)
     return read_table(spark, path)
 
 
